@@ -435,10 +435,10 @@ def quarantine_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_quarantine(spark: SparkSession, tagged: DataFrame, name: str) -> DataFrame:
+    """Write accepted and rejected rows apart (one partition each) and return both, tagged."""
     root = work_dir(spark, name)
     tagged.write.mode("overwrite").partitionBy("is_valid").parquet(root)
-    back = spark.read.parquet(root)
-    return back.select(*tagged.columns)
+    return spark.read.schema(tagged.schema).parquet(root).select(*tagged.columns)
 
 
 def booking_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,7 +185,8 @@ def build_outbox(ledger: DataFrame, campaign_id: str, week_num: int) -> DataFram
             F.col("patient_id"),
             F.lit("sms").alias("channel"),
             F.lit("reminder").alias("message_type"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
     return (
         planned.select("dispatch_id", "campaign_id", "week_num", "patient_id", payload.alias("payload"))

@@ -256,9 +256,11 @@ def dispatch_audit(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
     backfill = F.coalesce(
         _reserved() & (F.col("selected_rank") > F.col("weekly_target_count")), F.lit(False)
     )
+    score = F.col("weighted_priority_score")
+    score_text = F.when(F.isnan(score), F.lit("NaN")).otherwise(score.cast("string"))
     basis = F.concat(
         F.lit("tier="), F.coalesce(F.col("risk_tier"), F.lit("NULL")),
-        F.lit("; score="), F.coalesce(F.format_number("weighted_priority_score", 2), F.lit("NULL")),
+        F.lit("; score="), F.coalesce(score_text, F.lit("NULL")),
     )
     return out.select(
         "dispatch_id",

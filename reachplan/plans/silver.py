@@ -58,7 +58,7 @@ def normalize_outcomes(raw: DataFrame) -> DataFrame:
 
 
 def latest_delivery_order() -> list:
-    """Newest delivery first: landing time (NULL oldest), then event time, then content."""
+    """Newest delivery first: landing time (NULL oldest), then event time; content breaks exact ties."""
     return [
         F.col("_ingested_at").desc_nulls_last(),
         F.col("event_ts").desc_nulls_last(),
@@ -66,6 +66,9 @@ def latest_delivery_order() -> list:
         F.col("event_subtype").desc_nulls_last(),
         F.col("vendor_status_code").desc_nulls_last(),
         F.col("appointment_id").desc_nulls_last(),
+        F.col("campaign_id").desc_nulls_last(),
+        F.col("patient_id").desc_nulls_last(),
+        F.col("appointment_dt").desc_nulls_last(),
     ]
 
 
@@ -235,8 +238,8 @@ def reconcile_late_outcomes(current: DataFrame, new_raw: DataFrame, late_after_s
     """
     merged = current.select(*schemas.names(schemas.OUTREACH_OUTCOMES)).unionByName(normalize_outcomes(new_raw))
     clean = latest_per_key(merged, ["event_id"], latest_delivery_order())
-    lag = F.col("_ingested_at").cast("long") - F.col("event_ts").cast("long")
+    lag_us = F.unix_micros("_ingested_at") - F.unix_micros("event_ts")
     return clean.select(
         *schemas.names(schemas.OUTREACH_OUTCOMES),
-        F.coalesce(lag > F.lit(late_after_seconds), F.lit(False)).alias("is_late"),
+        F.coalesce(lag_us > F.lit(late_after_seconds * 1_000_000), F.lit(False)).alias("is_late"),
     )
