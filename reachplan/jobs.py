@@ -45,22 +45,23 @@ def scored(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> D
 
 
 def silver_outreach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean outcome events: valid, normalised, one row per event id."""
-    return clean_events(spark, data_dir)
+    """Clean outcome events: valid, normalised, one row per event id; replaces the silver table."""
+    return pipeline.write_once(
+        clean_events(spark, data_dir), work_dir(spark, "silver_outcomes"), schemas.OUTREACH_OUTCOMES, "event_ts"
+    )
 
 
 def patient_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per patient with contactability and eligibility."""
-    return universe(spark, data_dir)
+    """One current row per patient with contactability and eligibility; replaces the universe table."""
+    return pipeline.write_once(universe(spark, data_dir), work_dir(spark, "universe"), schemas.PATIENT_UNIVERSE)
 
 
 def priority_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every universe patient scored with the weighted priority formula."""
-    return scored(spark, data_dir)
+    """Every universe patient scored with the weighted priority formula; replaces the scored table."""
+    return pipeline.write_once(scored(spark, data_dir), work_dir(spark, "scored"), schemas.PATIENT_PRIORITY_SCORED)
 
 
-def dispatch_candidates(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
-    """The week's next batch under both caps, highest priority first."""
+def candidates(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     return gold.dispatch_candidates(
         scored(spark, data_dir, params),
         read_table(spark, data_dir, "campaign_weeks"),
@@ -71,6 +72,13 @@ def dispatch_candidates(spark: SparkSession, data_dir: str, params: RunParams =
     )
 
 
+def dispatch_candidates(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """The week's next batch under both caps, highest priority first; replaces the candidates table."""
+    return pipeline.write_once(
+        candidates(spark, data_dir, params), work_dir(spark, "candidates"), schemas.DISPATCH_LEDGER
+    )
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
@@ -109,10 +117,8 @@ def campaign_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dispatch_ledger_append(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Write this run's candidates, then append the new ones to the ledger."""
     root = work_dir(spark, "ledger_append")
-    candidates = pipeline.write_once(
-        dispatch_candidates(spark, data_dir, params), f"{root}/candidates", schemas.DISPATCH_LEDGER
-    )
-    ledger = gold.append_new_dispatches(_t(spark, data_dir, "dispatch_ledger"), candidates)
+    written = pipeline.write_once(candidates(spark, data_dir, params), f"{root}/candidates", schemas.DISPATCH_LEDGER)
+    ledger = gold.append_new_dispatches(_t(spark, data_dir, "dispatch_ledger"), written)
     return pipeline.write_once(ledger, f"{root}/ledger", schemas.DISPATCH_LEDGER, "dispatch_ts")
 
 
@@ -265,10 +271,14 @@ def plan_campaign(spark: SparkSession, data_dir: str, params: RunParams = DEFAUL
     )
     root = work_dir(spark, "plan_campaign")
     cols = [f.name for f in schemas.DISPATCH_LEDGER.fields if f.name != "suppression_reason"]
-    written = pipeline.write_once(
+    planned = pipeline.write_once(
         plan.withColumn("suppression_reason", F.lit(None).cast("string")), f"{root}/planned", schemas.DISPATCH_LEDGER
     )
-    return written.select(*cols)
+    pipeline.write_once(
+        gold.append_new_dispatches(_t(spark, data_dir, "dispatch_ledger"), planned), f"{root}/ledger",
+        schemas.DISPATCH_LEDGER, "dispatch_ts",
+    )
+    return planned.select(*cols)
 
 
 def displace_for_vips(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -291,10 +301,15 @@ def recheck_at_send(spark: SparkSession, data_dir: str, params: RunParams = DEFA
 def backfill_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """New planned rows refilling the week's free capacity."""
     params = RunParams(run_ts=SEND_TIME)
-    return dispatch.backfill_vacancies(
-        _t(spark, data_dir, "dispatch_ledger"), scored(spark, data_dir, params),
+    ledger = _t(spark, data_dir, "dispatch_ledger")
+    rows = dispatch.backfill_vacancies(
+        ledger, scored(spark, data_dir, params),
         _t(spark, data_dir, "campaign_weeks"), params.campaign_id, params.week_num, params.run_ts,
     )
+    root = work_dir(spark, "backfill")
+    added = pipeline.write_once(rows, f"{root}/rows", schemas.DISPATCH_LEDGER)
+    pipeline.write_once(ledger.unionByName(added), f"{root}/ledger", schemas.DISPATCH_LEDGER, "dispatch_ts")
+    return added
 
 
 def merge_send_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,25 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return global_rank(df, order, rank_col).filter(F.col(rank_col) <= k)
 
 
+# Largest table ``bounded_broadcast`` ships to every executor.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows, else ``df`` itself.
+
+    Tables such as one row per campaign week are small by nature but computed
+    from large inputs; joining them on their few keys with a shuffle would send
+    each key's large side to one task. Collecting at most ``max_rows + 1`` rows
+    proves the size before broadcasting; beyond the bound the caller's join
+    stays a shuffle join (adaptive execution splits skewed partitions).
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def collect_small(df: DataFrame, max_rows: int) -> list:
     """Collect a result known to be small, failing loudly if it is not."""
     rows = df.limit(max_rows + 1).collect()

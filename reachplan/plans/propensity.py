@@ -95,9 +95,12 @@ def booking_propensity(clean: DataFrame, scored: DataFrame, horizon_days: int =
         F.count(F.lit(1)).cast("double").alias("n_sends"),
         F.count(F.when(F.col("booked"), 1)).cast("double").alias("n_booked"),
     )
-    feats = patient_features(scored)
+    # One row per patient with features and send history, written once to the
+    # checkpoint folder: training, evaluation and scoring all read it, and the
+    # long lineage behind it is not recomputed for each of them.
+    patients = patient_features(scored).join(history, ["patient_id"], "left").checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    data = history.join(feats, ["patient_id"]).select(
+    data = patients.filter(F.col("n_sends") > 0).select(
         "patient_id", F.col("n_booked").alias("pos"), (F.col("n_sends") - F.col("n_booked")).alias("neg"), *FEATURES
     )
     data = assembler.transform(data)
@@ -106,16 +109,15 @@ def booking_propensity(clean: DataFrame, scored: DataFrame, horizon_days: int =
     rows = train.select("features", F.lit(1.0).alias("label"), F.col("pos").alias("w")).unionByName(
         train.select("features", F.lit(0.0).alias("label"), F.col("neg").alias("w"))
     ).filter(F.col("w") > 0)
-    model = LogisticRegression(weightCol="w", maxIter=50, regParam=1e-3, standardization=True).fit(rows)
+    model = LogisticRegression(weightCol="w", maxIter=30, regParam=1e-3, standardization=True).fit(rows)
     scored_test = model.transform(test).withColumn("p", vector_to_array("probability")[1])
     loss, n = _log_loss(scored_test, "p")
     base_rate = train.agg((F.sum("pos") / F.sum(F.col("pos") + F.col("neg"))).alias("r")).collect()[0]["r"] or 0.0
     base_loss, _ = _log_loss(test.withColumn("p", F.lit(float(base_rate))), "p")
-    eligible = assembler.transform(feats.filter(F.col("is_eligible") == F.lit(True)))
+    eligible = assembler.transform(patients.filter(F.col("is_eligible") == F.lit(True)))
     out = (
         model.transform(eligible)
         .withColumn("booking_propensity", vector_to_array("probability")[1])
-        .join(history, ["patient_id"], "left")
         .select(
             "patient_id",
             "risk_tier",

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from reachplan.config import RESERVED_STATUSES, SENT, SUPPRESSED
 from reachplan.functions.columns import E164_PATTERN, trim_ws
 from reachplan.operators.checks import duplicate_keys, tag_violations, violating_rows
+from reachplan.operators.relational import bounded_broadcast
 from reachplan.plans.gold import CALENDAR_KEYS, reserved_counts, running_reserved
 from reachplan.plans.silver import outcome_validity
 
@@ -217,7 +218,7 @@ def dq_missing_backfill(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     replaced = F.coalesce(F.col("max_reserved_rank") > F.col("selected_rank"), F.lit(False))
     return (
-        suppressed.join(capacity, CALENDAR_KEYS)
+        suppressed.join(bounded_broadcast(capacity), CALENDAR_KEYS)
         .filter(~replaced)
         .select(
             "campaign_id", "week_num", "patient_id", "selected_rank",

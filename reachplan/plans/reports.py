@@ -17,7 +17,7 @@ from reachplan.config import (
     SENT,
 )
 from reachplan.functions.columns import priority_order, utc_date
-from reachplan.operators.relational import global_rank
+from reachplan.operators.relational import bounded_broadcast, global_rank
 from reachplan.plans.gold import CALENDAR_KEYS, pacing_limit, reserved_counts
 
 
@@ -133,9 +133,9 @@ def outreach_report_weekly(clean: DataFrame, calendar: DataFrame) -> DataFrame:
         _count_if(t == RESCHEDULED).alias("rescheduled"),
         _count_if(t == CANCELLED).alias("cancelled"),
     )
-    weeks = calendar.select("campaign_id", "week_num", "week_start_date", "week_end_date")
+    weeks = bounded_broadcast(calendar.select("campaign_id", "week_num", "week_start_date", "week_end_date"))
     in_week = daily.join(
-        F.broadcast(weeks),
+        weeks,
         (daily.campaign_id == weeks.campaign_id)
         & (daily.event_date >= weeks.week_start_date)
         & (daily.event_date <= weeks.week_end_date),
@@ -183,14 +183,15 @@ def campaign_week_scorecard(calendar: DataFrame, ledger: DataFrame, clean: DataF
         _count_if(t == OPT_OUT).alias("opt_outs"),
     )
     weeks = calendar.select("campaign_id", "week_num", "week_start_date", "week_end_date", "weekly_target_count")
+    week_ranges = bounded_broadcast(weeks.select("campaign_id", "week_num", "week_start_date", "week_end_date"))
     obs = (
         daily.join(
-            F.broadcast(weeks.select("campaign_id", "week_num", "week_start_date", "week_end_date")),
-            (daily.campaign_id == weeks.campaign_id)
-            & (daily.event_date >= weeks.week_start_date)
-            & (daily.event_date <= weeks.week_end_date),
+            week_ranges,
+            (daily.campaign_id == week_ranges.campaign_id)
+            & (daily.event_date >= week_ranges.week_start_date)
+            & (daily.event_date <= week_ranges.week_end_date),
         )
-        .groupBy(weeks.campaign_id, "week_num")
+        .groupBy(week_ranges.campaign_id, "week_num")
         .agg(
             F.sum("sends").cast("bigint").alias("sends"),
             F.sum("bookings").cast("bigint").alias("bookings"),
@@ -252,7 +253,11 @@ def dispatch_audit(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
         "cumulative_capacity_used", F.sum(F.coalesce("reserved", F.lit(0))).over(w).cast("bigint")
     ).drop("reserved")
     cal = calendar.select(*CALENDAR_KEYS, "cumulative_target_count", "weekly_target_count")
-    out = ledger.join(running, CALENDAR_KEYS, "left").join(cal, CALENDAR_KEYS, "left")
+    # Both right sides hold one row per campaign week; shuffling the ledger on
+    # those few keys would put each week's rows in one task.
+    out = ledger.join(bounded_broadcast(running), CALENDAR_KEYS, "left").join(
+        bounded_broadcast(cal), CALENDAR_KEYS, "left"
+    )
     backfill = F.coalesce(
         _reserved() & (F.col("selected_rank") > F.col("weekly_target_count")), F.lit(False)
     )
