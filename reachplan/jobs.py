@@ -46,9 +46,7 @@ def scored(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> D
 
 def silver_outreach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean outcome events: valid, normalised, one row per event id; replaces the silver table."""
-    return pipeline.write_once(
-        clean_events(spark, data_dir), work_dir(spark, "silver_outcomes"), schemas.OUTREACH_OUTCOMES, "event_ts"
-    )
+    return pipeline.write_table(clean_events(spark, data_dir), work_dir(spark, "silver_outcomes"), "outreach_outcomes")
 
 
 def patient_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +117,13 @@ def dispatch_ledger_append(spark: SparkSession, data_dir: str, params: RunParams
     root = work_dir(spark, "ledger_append")
     written = pipeline.write_once(candidates(spark, data_dir, params), f"{root}/candidates", schemas.DISPATCH_LEDGER)
     ledger = gold.append_new_dispatches(_t(spark, data_dir, "dispatch_ledger"), written)
-    return pipeline.write_once(ledger, f"{root}/ledger", schemas.DISPATCH_LEDGER, "dispatch_ts")
+    return pipeline.write_table(ledger, f"{root}/ledger", "dispatch_ledger")
 
 
 def appointment_facts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert appointment events from clean outcomes into the fact table."""
     facts = gold.merge_appointment_outcomes(_t(spark, data_dir, "appointment_facts"), clean_events(spark, data_dir))
-    return pipeline.write_once(facts, work_dir(spark, "facts"), schemas.APPOINTMENT_FACTS, "event_ts")
+    return pipeline.write_table(facts, work_dir(spark, "facts"), "appointment_facts")
 
 
 def build_outbox(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -274,9 +272,8 @@ def plan_campaign(spark: SparkSession, data_dir: str, params: RunParams = DEFAUL
     planned = pipeline.write_once(
         plan.withColumn("suppression_reason", F.lit(None).cast("string")), f"{root}/planned", schemas.DISPATCH_LEDGER
     )
-    pipeline.write_once(
-        gold.append_new_dispatches(_t(spark, data_dir, "dispatch_ledger"), planned), f"{root}/ledger",
-        schemas.DISPATCH_LEDGER, "dispatch_ts",
+    pipeline.write_table(
+        gold.append_new_dispatches(_t(spark, data_dir, "dispatch_ledger"), planned), f"{root}/ledger", "dispatch_ledger"
     )
     return planned.select(*cols)
 
@@ -295,7 +292,7 @@ def recheck_at_send(spark: SparkSession, data_dir: str, params: RunParams = DEFA
         _t(spark, data_dir, "dispatch_ledger"), universe(spark, data_dir, params),
         params.campaign_id, params.week_num, params.rules,
     )
-    return pipeline.write_once(out, work_dir(spark, "recheck"), schemas.DISPATCH_LEDGER, "dispatch_ts")
+    return pipeline.write_table(out, work_dir(spark, "recheck"), "dispatch_ledger")
 
 
 def backfill_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,14 +305,14 @@ def backfill_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     root = work_dir(spark, "backfill")
     added = pipeline.write_once(rows, f"{root}/rows", schemas.DISPATCH_LEDGER)
-    pipeline.write_once(ledger.unionByName(added), f"{root}/ledger", schemas.DISPATCH_LEDGER, "dispatch_ts")
+    pipeline.write_table(ledger.unionByName(added), f"{root}/ledger", "dispatch_ledger")
     return added
 
 
 def merge_send_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the latest vendor receipt per dispatch id to planned rows."""
     out = dispatch.merge_send_results(_t(spark, data_dir, "dispatch_ledger"), _t(spark, data_dir, "send_receipts"))
-    return pipeline.write_once(out, work_dir(spark, "receipts"), schemas.DISPATCH_LEDGER, "dispatch_ts")
+    return pipeline.write_table(out, work_dir(spark, "receipts"), "dispatch_ledger")
 
 
 def select_with_high_floor(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -334,7 +331,7 @@ def reconcile_late_outcomes(spark: SparkSession, data_dir: str,
     current = silver.silver_outcomes(raw.filter(before))
     out = silver.reconcile_late_outcomes(current, raw.filter(~before))
     path = work_dir(spark, "reconciled")
-    write_layer(out, path, mode="overwrite", partition_ts="event_ts")
+    write_layer(out, path, mode="overwrite", partition_ts="event_ts", cluster_by=schemas.CLUSTER_BY["outreach_outcomes"])
     full = T.StructType(schemas.OUTREACH_OUTCOMES.fields + [T.StructField("is_late", T.BooleanType())])
     return read_layer(spark, path, full, "event_ts")
 

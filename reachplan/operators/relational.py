@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from reachplan.session import checkpoint_root
 
-# Up to this many rows a top-k keeps a bounded heap per partition and merges
-# them in one task; beyond it the rows are ranked with the range-partitioned
-# numbering below, which has no single-task step.
-TOP_K_MAX_ROWS = 100_000
+# Spark's top-k keeps a heap of k rows per input partition and merges all the
+# heaps in one task, which therefore receives up to partitions * k rows. Up to
+# this many rows that merge is cheap; beyond it the rows are ranked with the
+# range-partitioned numbering below, which has no single-task step.
+TOP_K_MAX_ROWS = 2_000_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -93,12 +94,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order``, numbered 1..k.
 
-    Small ``k`` uses Spark's top-k (a bounded heap per partition); large ``k``
-    ranks everything in a distributed way and keeps ranks up to ``k``.
+    When ``k`` times the number of input partitions is small, Spark's top-k
+    (a bounded heap per partition, merged in one task) is used; otherwise
+    everything is ranked in a distributed way and ranks up to ``k`` are kept.
     """
     if k <= 0:
         return df.withColumn(rank_col, F.lit(None).cast("bigint")).limit(0)
-    if k <= TOP_K_MAX_ROWS:
+    if k * df.rdd.getNumPartitions() <= TOP_K_MAX_ROWS:
         head = df.orderBy(*order).limit(k)
         # ``head`` holds at most k rows in one partition, so this window is bounded.
         return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

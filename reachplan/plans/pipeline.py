@@ -30,7 +30,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_once(df: DataFrame, path: str, schema, partition_ts: str | None = None) -> DataFrame:
+def write_once(df: DataFrame, path: str, schema, partition_ts: str | None = None,
+               cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to ``path`` unless an earlier attempt finished it; return the written table.
 
     Spark's committer only leaves ``_SUCCESS`` after a complete write, so a
@@ -38,10 +39,17 @@ def write_once(df: DataFrame, path: str, schema, partition_ts: str | None = None
     """
     spark = df.sparkSession
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_layer(df.select(*schema.fieldNames()), path, mode="overwrite", partition_ts=partition_ts)
+        write_layer(df.select(*schema.fieldNames()), path, mode="overwrite", partition_ts=partition_ts,
+                    cluster_by=cluster_by)
     return read_layer(spark, path, schema, partition_ts)
 
 
+def write_table(df: DataFrame, path: str, table: str) -> DataFrame:
+    """``write_once`` with a named table's schema, day partitioning and clustering."""
+    schema = schemas.OUTREACH_OUTCOMES if table == "outreach_outcomes" else schemas.TABLES[table]
+    return write_once(df, path, schema, schemas.EVENT_TIME.get(table), schemas.CLUSTER_BY.get(table, ()))
+
+
 @dataclass
 class Feeds:
     """Raw source rows for one run."""
@@ -92,17 +100,14 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
         ("vip_arrivals", feeds.vip),
         ("outreach_outcomes_raw", feeds.outcomes),
     ):
-        t[name] = write_once(
-            land(raw, name, landed_at), f"{root}/bronze/{name}/run={key}",
-            schemas.TABLES[name], schemas.EVENT_TIME[name],
-        )
+        t[name] = write_table(land(raw, name, landed_at), f"{root}/bronze/{name}/run={key}", name)
     checks = {"intake": t["patient_intake"], "vip": t["vip_arrivals"], "raw": t["outreach_outcomes_raw"]}
     t["dq_bronze"] = _summary(spark, checks, ("bronze",), f"{root}/dq/{key}/bronze")
 
     # Silver: rebuilt in full into run-keyed folders.
-    t["outreach_outcomes"] = write_once(
+    t["outreach_outcomes"] = write_table(
         silver.silver_outcomes(t["outreach_outcomes_raw"]), f"{root}/silver/outreach_outcomes/{key}",
-        schemas.OUTREACH_OUTCOMES, "event_ts",
+        "outreach_outcomes",
     )
     t["patient_universe"] = write_once(
         silver.patient_universe(t["patient_intake"], t["vip_arrivals"], t["outreach_outcomes"],
@@ -129,13 +134,13 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
                                  params.campaign_id, params.week_num, params.run_ts),
         f"{root}/gold/dispatch_candidates_current/{key}", schemas.DISPATCH_LEDGER,
     )
-    t["fact_campaign_dispatch"] = write_once(
+    t["fact_campaign_dispatch"] = write_table(
         gold.append_new_dispatches(state.ledger, t["dispatch_candidates_current"]),
-        f"{root}/gold/fact_campaign_dispatch/{key}", schemas.DISPATCH_LEDGER, "dispatch_ts",
+        f"{root}/gold/fact_campaign_dispatch/{key}", "dispatch_ledger",
     )
-    t["fact_appointment_outcome"] = write_once(
+    t["fact_appointment_outcome"] = write_table(
         gold.merge_appointment_outcomes(state.facts, t["outreach_outcomes"]),
-        f"{root}/gold/fact_appointment_outcome/{key}", schemas.APPOINTMENT_FACTS, "event_ts",
+        f"{root}/gold/fact_appointment_outcome/{key}", "appointment_facts",
     )
     checks.update(ledger=t["fact_campaign_dispatch"], calendar=t["dim_campaign_week"])
     t["dq_gold"] = _summary(spark, checks, ("gold",), f"{root}/dq/{key}/gold")
@@ -164,9 +169,9 @@ def send_cycle(spark: SparkSession, ledger: DataFrame, universe: DataFrame, scor
     """
     key = run_key(params)
     s = schemas.DISPATCH_LEDGER
-    rechecked = write_once(
+    rechecked = write_table(
         dispatch.recheck_at_send(ledger, universe, params.campaign_id, params.week_num, params.rules),
-        f"{root}/send/{key}/rechecked", s, "dispatch_ts",
+        f"{root}/send/{key}/rechecked", "dispatch_ledger",
     )
     backfill = write_once(
         dispatch.backfill_vacancies(rechecked, scored, calendar, params.campaign_id, params.week_num, params.run_ts),
@@ -176,8 +181,8 @@ def send_cycle(spark: SparkSession, ledger: DataFrame, universe: DataFrame, scor
     outbox_path = f"{root}/send/{key}/outbox"
     if not path_exists(spark, f"{outbox_path}/_SUCCESS"):
         gold.build_outbox(backfill, params.campaign_id, params.week_num).write.mode("overwrite").parquet(outbox_path)
-    final = write_once(
-        dispatch.merge_send_results(with_backfill, receipts), f"{root}/send/{key}/ledger", s, "dispatch_ts"
+    final = write_table(
+        dispatch.merge_send_results(with_backfill, receipts), f"{root}/send/{key}/ledger", "dispatch_ledger"
     )
     return {"rechecked": rechecked, "backfill": backfill, "outbox": spark.read.parquet(outbox_path), "ledger": final}
 
@@ -223,8 +228,8 @@ def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, l
             f"{root}/replay/{campaign_id}/week={w['week_num']}/scored", schemas.PATIENT_PRIORITY_SCORED,
         )
         candidates = gold.dispatch_candidates(scored, calendar, state, campaign_id, int(w["week_num"]), run_ts)
-        state = write_once(
+        state = write_table(
             gold.append_new_dispatches(state, candidates),
-            f"{root}/replay/{campaign_id}/week={w['week_num']}/ledger", schemas.DISPATCH_LEDGER, "dispatch_ts",
+            f"{root}/replay/{campaign_id}/week={w['week_num']}/ledger", "dispatch_ledger",
         )
     return state

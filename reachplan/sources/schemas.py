@@ -171,6 +171,17 @@ EVENT_TIME = {
     "appointment_facts": "event_ts",
 }
 
+# Sort keys within each written file, so Parquet min/max statistics let readers
+# skip row groups; they also split a heavy day across several writer tasks.
+CLUSTER_BY = {
+    "patient_intake": ("risk_tier", "patient_id"),
+    "vip_arrivals": ("patient_id",),
+    "outreach_outcomes_raw": ("campaign_id", "patient_id"),
+    "outreach_outcomes": ("campaign_id", "patient_id"),
+    "dispatch_ledger": ("campaign_id", "week_num", "risk_tier", "patient_id"),
+    "appointment_facts": ("campaign_id", "patient_id"),
+}
+
 
 def names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
