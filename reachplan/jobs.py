@@ -352,79 +352,98 @@ def _checks_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def dq_intake_duplicates(spark, data_dir):
+def dq_intake_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake rows repeated on patient, intake time and source system."""
     return quality.dq_intake_duplicates(_t(spark, data_dir, "patient_intake"))
 
 
-def dq_intake_missing_keys(spark, data_dir):
+def dq_intake_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake rows missing the batch id, intake time or patient id."""
     return quality.dq_intake_missing_keys(_t(spark, data_dir, "patient_intake"))
 
 
-def dq_consent_without_phone(spark, data_dir):
+def dq_consent_without_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake rows granting SMS consent without a valid phone, over all history."""
     return quality.dq_consent_without_phone(_t(spark, data_dir, "patient_intake"))
 
 
-def dq_vip_duplicates(spark, data_dir):
+def dq_vip_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VIP arrivals repeated on patient and arrival time."""
     return quality.dq_vip_duplicates(_t(spark, data_dir, "vip_arrivals"))
 
 
-def dq_outcome_missing_keys(spark, data_dir):
+def dq_outcome_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw outcome rows missing event id, time, patient or type."""
     return quality.dq_outcome_missing_keys(_t(spark, data_dir, "outreach_outcomes_raw"))
 
 
-def dq_outcome_not_normalized(spark, data_dir):
+def dq_outcome_not_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events with a missing field or an unnormalised type."""
     return quality.dq_outcome_not_normalized(clean_events(spark, data_dir))
 
 
-def dq_outcome_duplicates(spark, data_dir):
+def dq_outcome_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean event ids held by more than one row."""
     return quality.dq_outcome_duplicates(clean_events(spark, data_dir))
 
 
-def dq_universe_duplicates(spark, data_dir):
+def dq_universe_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients holding more than one universe row."""
     return quality.dq_universe_duplicates(universe(spark, data_dir))
 
 
-def dq_universe_missing_fields(spark, data_dir):
+def dq_universe_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Universe rows missing patient, tier, consent, do-not-contact or phone flag."""
     return quality.dq_universe_missing_fields(universe(spark, data_dir))
 
 
-def dq_eligible_uncontactable(spark, data_dir):
+def dq_eligible_uncontactable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible patients whose consent, do-not-contact flag or phone forbids contact."""
     return quality.dq_eligible_uncontactable(universe(spark, data_dir))
 
 
-def dq_score_missing_fields(spark, data_dir):
+def dq_score_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows missing patient, tier, tier rank or score."""
     return quality.dq_score_missing_fields(scored(spark, data_dir))
 
 
-def dq_eligible_but_blocked(spark, data_dir):
+def dq_eligible_but_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible patients who opted out or already booked."""
     return quality.dq_eligible_but_blocked(universe(spark, data_dir))
 
 
-def dq_dispatch_duplicates(spark, data_dir):
+def dq_dispatch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows repeated on campaign, week and patient."""
     return quality.dq_dispatch_duplicates(_t(spark, data_dir, "dispatch_ledger"))
 
 
-def dq_weekly_cap(spark, data_dir):
+def dq_weekly_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar weeks whose planned and sent rows exceed the weekly cap."""
     return quality.dq_weekly_cap(_t(spark, data_dir, "dispatch_ledger"), _t(spark, data_dir, "campaign_weeks"))
 
 
-def dq_cumulative_cap(spark, data_dir):
+def dq_cumulative_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar weeks whose running planned and sent total exceeds the cumulative cap."""
     return quality.dq_cumulative_cap(_t(spark, data_dir, "dispatch_ledger"), _t(spark, data_dir, "campaign_weeks"))
 
 
-def dq_sent_not_eligible(spark, data_dir):
+def dq_sent_not_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent ledger rows whose patient is not eligible or not scored."""
     return quality.dq_sent_not_eligible(_t(spark, data_dir, "dispatch_ledger"), scored(spark, data_dir))
 
 
-def dq_dispatch_missing_keys(spark, data_dir):
+def dq_dispatch_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows missing campaign, week, patient or dispatch id."""
     return quality.dq_dispatch_missing_keys(_t(spark, data_dir, "dispatch_ledger"))
 
 
-def dq_dispatch_bad_tier(spark, data_dir):
+def dq_dispatch_bad_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned or sent rows whose tier is missing or not VIP or HIGH."""
     return quality.dq_dispatch_bad_tier(_t(spark, data_dir, "dispatch_ledger"))
 
 
-def dq_missing_backfill(spark, data_dir):
+def dq_missing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppressed rows never backfilled while their week has capacity."""
     return quality.dq_missing_backfill(_t(spark, data_dir, "dispatch_ledger"), _t(spark, data_dir, "campaign_weeks"))
 
 
@@ -456,3 +475,13 @@ def _write_quarantine(spark: SparkSession, tagged: DataFrame, name: str) -> Data
 def booking_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible patient's learned chance of booking within 14 days of an SMS."""
     return propensity.booking_propensity(clean_events(spark, data_dir), scored(spark, data_dir)).scores
+
+
+def suppression_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign week: reservations lost at send time and the rows that refilled them."""
+    return reports.suppression_audit(_t(spark, data_dir, "dispatch_ledger"))
+
+
+def patient_contact_history(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Per patient: message counts, first and last send, latest outcome and days since the last send."""
+    return reports.patient_contact_history(clean_events(spark, data_dir), params.as_of)

@@ -20,7 +20,6 @@ from reachplan.functions.columns import E164_PATTERN, trim_ws
 from reachplan.operators.checks import duplicate_keys, tag_violations, violating_rows
 from reachplan.operators.relational import bounded_broadcast
 from reachplan.plans.gold import CALENDAR_KEYS, reserved_counts, running_reserved
-from reachplan.plans.silver import outcome_validity
 
 
 def _reserved() -> F.Column:
@@ -349,9 +348,3 @@ def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = tagged.filter(F.col("is_valid")).drop("violations", "is_valid")
     rejected = tagged.filter(~F.col("is_valid"))
     return accepted, rejected
-
-
-def accepted_outcomes_match_clean_filter(raw: DataFrame) -> DataFrame:
-    """Rows where the quarantine verdict and the clean-table filter disagree (for tests)."""
-    tagged = quarantine_outcome_rows(raw)
-    return tagged.filter(F.col("is_valid") != F.coalesce(outcome_validity(), F.lit(False)))

@@ -320,3 +320,64 @@ def score_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return eligible.groupBy("risk_tier").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q")).select(
         "risk_tier", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def suppression_audit(ledger: DataFrame) -> DataFrame:
+    """Per campaign week: how many reservations were lost at send time and how many were refilled.
+
+    ``suppressed_rows``, ``failed_rows`` and ``displaced_rows`` count ledger rows
+    by status; ``reserved_rows`` counts planned and sent rows; ``backfilled_rows``
+    counts reserved rows ranked after the week's first suppressed rank, i.e. the
+    rows that can have replaced a suppression. One row per campaign week present
+    in the ledger; computed from one aggregation plus a join of two per-week tables.
+    """
+    status = F.col("send_status")
+    per_week = ledger.groupBy(*CALENDAR_KEYS).agg(
+        _count_if(status == "SUPPRESSED").alias("suppressed_rows"),
+        _count_if(status == "FAILED").alias("failed_rows"),
+        _count_if(status == "DISPLACED").alias("displaced_rows"),
+        _count_if(_reserved()).alias("reserved_rows"),
+        F.min(F.when(status == "SUPPRESSED", F.col("selected_rank"))).alias("_first_suppressed"),
+    )
+    first = bounded_broadcast(per_week.select(*CALENDAR_KEYS, "_first_suppressed"))
+    refilled = (
+        ledger.filter(_reserved())
+        .join(first, CALENDAR_KEYS)
+        .groupBy(*CALENDAR_KEYS)
+        .agg(_count_if(F.col("selected_rank") > F.col("_first_suppressed")).alias("backfilled_rows"))
+    )
+    return per_week.join(refilled, CALENDAR_KEYS, "left").select(
+        *CALENDAR_KEYS,
+        "reserved_rows",
+        "suppressed_rows",
+        "failed_rows",
+        "displaced_rows",
+        F.coalesce("backfilled_rows", F.lit(0).cast("bigint")).alias("backfilled_rows"),
+    )
+
+
+def patient_contact_history(clean: DataFrame, as_of) -> DataFrame:
+    """Per patient with clean events: message counts, first and last send, and the latest outcome.
+
+    Feeds a contact-frequency guard ("no second text within N days") and the
+    call centre's view of each patient. One aggregation per patient with
+    map-side partial aggregation, so a patient holding a large share of the
+    events is reduced before the shuffle.
+    """
+    t = F.col("event_type")
+    sent_ts = F.when(t == SENT, F.col("event_ts"))
+    return clean.groupBy("patient_id").agg(
+        _count_if(t == SENT).alias("sends"),
+        _count_if(t == "DELIVERED").alias("delivered"),
+        _count_if(t.isin("FAILED", "UNDELIVERABLE")).alias("failed"),
+        _count_if(t == "REPLIED").alias("replies"),
+        _count_if(t == "CLICKED").alias("clicks"),
+        F.min(sent_ts).alias("first_sent_ts"),
+        F.max(sent_ts).alias("last_sent_ts"),
+        F.max(F.struct("event_ts", "event_id", "event_type")).alias("_last"),
+    ).select(
+        "patient_id", "sends", "delivered", "failed", "replies", "clicks", "first_sent_ts", "last_sent_ts",
+        F.col("_last.event_type").alias("last_event_type"),
+        F.col("_last.event_ts").alias("last_event_ts"),
+        F.datediff(F.lit(as_of), F.to_date("last_sent_ts")).cast("bigint").alias("days_since_last_send"),
+    )
