@@ -91,16 +91,28 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     return _number_sorted(ordered, order, rank_col)
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], expected_rows: int, rank_col: str = "rank") -> DataFrame:
+    """1..n positions for a result of known size: one window when small, the distributed rank otherwise."""
+    if expected_rows <= TOP_K_MAX_ROWS:
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return global_rank(df, order, rank_col)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order``, numbered 1..k.
 
     When ``k`` times the number of input partitions is small, Spark's top-k
     (a bounded heap per partition, merged in one task) is used; otherwise
     everything is ranked in a distributed way and ranks up to ``k`` are kept.
+    The inputs here come out of a shuffle (aggregation or join), so their
+    partition count is the session's shuffle partition count at most; it is
+    read from the configuration rather than by planning the input.
     """
     if k <= 0:
         return df.withColumn(rank_col, F.lit(None).cast("bigint")).limit(0)
-    if k * df.rdd.getNumPartitions() <= TOP_K_MAX_ROWS:
+    spark = df.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    if k * partitions <= TOP_K_MAX_ROWS:
         head = df.orderBy(*order).limit(k)
         # ``head`` holds at most k rows in one partition, so this window is bounded.
         return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reachplan.config import CampaignRules, RunParams
 from reachplan.plans import dispatch, gold, quality, silver
+from reachplan.operators.relational import collect_small
 from reachplan.sources import schemas
 from reachplan.sources.landing import land
 from reachplan.sources.tables import read_layer, write_layer
@@ -204,11 +205,9 @@ def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, l
     written before the next week reads it, which also cuts the lineage.
     """
     rules = rules or CampaignRules()
-    weeks = (
-        calendar.filter(F.col("campaign_id") == campaign_id)
-        .select("week_num", "week_start_date")
-        .orderBy("week_num")
-        .collect()
+    weeks = collect_small(
+        calendar.filter(F.col("campaign_id") == campaign_id).select("week_num", "week_start_date").orderBy("week_num"),
+        dispatch.MAX_CALENDAR_WEEKS,
     )
     if not weeks:
         return ledger.select(*schemas.names(schemas.DISPATCH_LEDGER))

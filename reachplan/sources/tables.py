@@ -47,12 +47,11 @@ def write_layer(df: DataFrame, path: str, mode: str = "append", partition_ts: st
         pcol = partition_column(partition_ts)
         out = out.withColumn(pcol, F.to_date(F.col(partition_ts)))
         parts = [pcol]
-        # Range-partition on (day, cluster keys): each writer task gets a
-        # contiguous slice, so it opens files for one or two days instead of
-        # every day it happens to hold, and a heavy day still spreads over
-        # several tasks because the cluster keys split it.
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *parts, *cluster_by)
+        # Rebalance on the day: rows of a day meet in few writer tasks, so
+        # each task writes files for one or two days instead of every day it
+        # happens to hold; adaptive execution splits a heavy day across tasks
+        # and merges small ones, without a sampling pass over the input.
+        out = out.hint("rebalance", *parts)
     if parts or cluster_by:
         out = out.sortWithinPartitions(*parts, *cluster_by)
     writer = out.write.mode(mode)
