@@ -8,11 +8,12 @@
   (deduplicated, latest-delivery) events, late rows included.
 * ``stream_intake_current_snapshot`` - the latest intake row per patient.
 
-Late and redelivered rows are never dropped: instead of a watermark, each
-micro-batch is appended to a change log and only the keys it touches are
-recomputed from that log under the same rules as the batch tables. Results
-therefore equal the batch jobs over all rows seen so far, whatever the order
-and timing of arrival.
+Late and redelivered rows are never dropped (no watermark discards them). The
+outcome streams keep each event id's winning delivery in Spark's state store
+(a streaming aggregation) and turn every change of winner into -1/+1 rows,
+which update the result tables by deltas; the intake snapshot keeps a change log and refreshes the
+patients each micro-batch touches. Results equal the batch rules over all rows
+seen so far, whatever the order and timing of arrival.
 """
 
 from __future__ import annotations
@@ -25,15 +26,15 @@ from pyspark.sql import types as T
 
 from reachplan.config import OPT_OUT, SCHEDULED, SENT
 from reachplan.functions.columns import utc_date
-from reachplan.operators.relational import latest_per_key
-from reachplan.plans.silver import latest_delivery_order, normalize_outcomes, outcome_flags
+from reachplan.operators.relational import bounded_broadcast, latest_per_key
+from reachplan.plans.silver import normalize_outcomes
 from reachplan.sources import schemas
 from reachplan.streaming.state import (
     BATCH_COL,
     ChangeLog,
     VersionedTable,
+    null_safe_keys,
     refresh_keys,
-    semi_join_null_safe,
 )
 
 FLAGS_SCHEMA = T.StructType(
@@ -99,70 +100,204 @@ def land_outcomes_incremental(spark: SparkSession, source: str, bronze: str, che
     return spark.read.parquet(bronze).select(*schemas.names(schemas.OUTREACH_OUTCOMES_RAW))
 
 
-def _patient_flags(events: DataFrame) -> DataFrame:
-    flags = outcome_flags(events)
-    extra = events.groupBy("patient_id").agg(
-        F.count_distinct("event_id").cast("bigint").alias("event_count"),
-        F.max("event_ts").alias("last_event_ts"),
+# Fields of an event's winning delivery, in the order that decides which
+# delivery wins (the clean-event rule: newest landing time, NULL oldest, then
+# newest event time; content breaks exact ties).
+WINNER_FIELDS = [
+    "_ingested_at", "event_ts", "event_type", "event_subtype", "vendor_status_code", "appointment_id",
+    "campaign_id", "patient_id", "appointment_dt",
+]
+CHANGE_COLS = ["event_id", "patient_id", "campaign_id", "event_type", "event_ts", "sign"]
+WINNER_LOG_SCHEMA = T.StructType(
+    [T.StructField("event_id", T.StringType())] + [schemas.OUTREACH_OUTCOMES[f] for f in WINNER_FIELDS]
+)
+UPDATE_SCHEMA = T.StructType(WINNER_LOG_SCHEMA.fields + [T.StructField("_new", T.BooleanType())])
+
+
+def winner_updates(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """A stream of each touched event id's current winning delivery.
+
+    A streaming aggregation keyed by event id keeps ``max(struct(...))`` of its
+    valid deliveries in Spark's state store (JVM side, one row per event) and
+    emits, per micro-batch, the winner of every event the batch touched, with
+    the batch times at which the event was first and last seen. An event whose
+    first and last batch times are equal is new in this batch.
+    """
+    stream = normalize_outcomes(read_stream(spark, source, schemas.OUTREACH_OUTCOMES_RAW, max_files))
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(
+            F.max(F.struct(*WINNER_FIELDS)).alias("w"),
+            F.min("_seen").alias("_first_seen"),
+            F.max("_seen").alias("_last_seen"),
+        )
+        .select("event_id", "w.*", (F.col("_first_seen") == F.col("_last_seen")).alias("_new"))
     )
-    return flags.join(extra, ["patient_id"]).select(*FLAGS_SCHEMA.fieldNames())
 
 
-def stream_outcome_flags(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
-                         max_files: int | None = None) -> DataFrame:
-    """Per-patient flags over clean events, refreshed for the patients each batch touches."""
-    log = ChangeLog(spark, f"{state_dir}/events", schemas.OUTREACH_OUTCOMES)
-    table = VersionedTable(spark, f"{state_dir}/flags", FLAGS_SCHEMA)
+def winner_changes(updates: DataFrame, log: ChangeLog, batch_id: int) -> DataFrame:
+    """-1/+1 rows for events whose winner changed in this micro-batch; logs the new winners.
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = latest_per_key(normalize_outcomes(df), ["event_id"], latest_delivery_order())
-        log.append(rows, batch_id)
-        touched = log.read().filter(F.col(BATCH_COL) == batch_id).select("patient_id").distinct()
-        events = log.read().join(touched, ["patient_id"], "left_semi")
-        clean = latest_per_key(events, ["event_id"], latest_delivery_order())
-        table.write(refresh_keys(table.latest(before=batch_id), _patient_flags(clean), touched, ["patient_id"]),
-                    batch_id)
+    Only events seen in an earlier batch need their previous winner, which is
+    the latest logged winner from an earlier batch; new events only add +1.
+    """
+    old_ids = updates.filter(~F.col("_new")).select("event_id")
+    earlier = log.read().filter(F.col(BATCH_COL) < batch_id).join(bounded_broadcast(old_ids), ["event_id"], "left_semi")
+    previous = latest_per_key(earlier, ["event_id"], [F.col(BATCH_COL).desc()]).select(
+        "event_id", *[F.col(f).alias(f"_p{i}") for i, f in enumerate(WINNER_FIELDS)]
+    )
+    joined = updates.join(previous, ["event_id"], "left")
+    same = F.lit(True)
+    for i, f in enumerate(WINNER_FIELDS):
+        same = same & F.col(f).eqNullSafe(F.col(f"_p{i}"))
+    had_previous = F.col("_p1").isNotNull()
+    changed = joined.filter(~(had_previous & same))
+    log.append(changed.select(*WINNER_LOG_SCHEMA.fieldNames()), batch_id)
+    pos = {f: i for i, f in enumerate(WINNER_FIELDS)}
+    added = changed.select("event_id", "patient_id", "campaign_id", "event_type", "event_ts",
+                           F.lit(1).alias("sign"))
+    removed = changed.filter(had_previous).select(
+        "event_id",
+        F.col(f"_p{pos['patient_id']}").alias("patient_id"),
+        F.col(f"_p{pos['campaign_id']}").alias("campaign_id"),
+        F.col(f"_p{pos['event_type']}").alias("event_type"),
+        F.col(f"_p{pos['event_ts']}").alias("event_ts"),
+        F.lit(-1).alias("sign"),
+    )
+    return added.unionByName(removed)
 
-    stream = read_stream(spark, source, schemas.OUTREACH_OUTCOMES_RAW, max_files)
-    _run(stream.writeStream.foreachBatch(batch), checkpoint)
-    return table.current()
 
+FLAG_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("opt_outs", T.LongType()),
+        T.StructField("bookings", T.LongType()),
+        T.StructField("event_count", T.LongType()),
+        T.StructField("last_event_ts", T.TimestampType()),
+    ]
+)
 
-def _daily_counts(clean: DataFrame) -> DataFrame:
-    t = F.col("event_type")
-    return clean.groupBy("campaign_id", utc_date("event_ts").alias("event_date")).agg(
-        F.count(F.when(t == SENT, 1)).cast("bigint").alias("sends"),
-        F.count(F.when(t == OPT_OUT, 1)).cast("bigint").alias("opt_outs"),
-        F.count(F.when(t == SCHEDULED, 1)).cast("bigint").alias("scheduled"),
+
+def _flag_view(table: DataFrame) -> DataFrame:
+    return table.select(
+        "patient_id",
+        (F.col("opt_outs") > 0).alias("has_opted_out"),
+        (F.col("bookings") > 0).alias("already_scheduled"),
+        "event_count",
+        "last_event_ts",
     )
 
 
+def stream_outcome_flags(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
+                         max_files: int | None = None) -> DataFrame:
+    """Per-patient opt-out and booking flags over clean events, updated from winner changes.
+
+    Each micro-batch turns its -1/+1 changes into per-patient deltas (opt-out
+    count, booking count, event count, newest event time) and adds them to the
+    previous table version, so a batch costs its own size plus one pass over
+    the per-patient table; a patient holding many events costs one row. Only
+    when a change removes a patient's newest event time is that patient's
+    newest time recomputed from the logged winners.
+    """
+    log = ChangeLog(spark, f"{state_dir}/winners", WINNER_LOG_SCHEMA)
+    staged = VersionedTable(spark, f"{state_dir}/updates", UPDATE_SCHEMA)
+    table = VersionedTable(spark, f"{state_dir}/flags", FLAG_STATE_SCHEMA)
+
+    def batch(updates: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read several times below: write it once and read it back.
+        updates = staged.write(updates, batch_id)
+        changes = winner_changes(updates, log, batch_id)
+        sign = F.col("sign").cast("long")
+        t = F.col("event_type")
+        deltas = changes.groupBy("patient_id").agg(
+            F.sum(F.when(t == OPT_OUT, sign).otherwise(0)).alias("d_opt"),
+            F.sum(F.when(t == SCHEDULED, sign).otherwise(0)).alias("d_book"),
+            F.sum(sign).alias("d_count"),
+            F.max(F.when(sign > 0, F.col("event_ts"))).alias("added_ts"),
+            F.max(F.when(sign < 0, F.col("event_ts"))).alias("removed_ts"),
+        )
+        prev = table.latest(before=batch_id)
+        if prev is None:
+            prev = spark.createDataFrame([], FLAG_STATE_SCHEMA)
+        j = prev.join(deltas, ["patient_id"], "full_outer")
+        zero = F.lit(0).cast("long")
+        stale = F.coalesce(F.col("removed_ts") >= F.col("last_event_ts"), F.lit(False))
+        merged = j.select(
+            "patient_id",
+            (F.coalesce("opt_outs", zero) + F.coalesce("d_opt", zero)).alias("opt_outs"),
+            (F.coalesce("bookings", zero) + F.coalesce("d_book", zero)).alias("bookings"),
+            (F.coalesce("event_count", zero) + F.coalesce("d_count", zero)).alias("event_count"),
+            F.when(stale, F.lit(None).cast("timestamp"))
+            .otherwise(F.greatest("last_event_ts", "added_ts")).alias("last_event_ts"),
+            stale.alias("_stale"),
+        )
+        redo = merged.filter("_stale").select("patient_id")
+        logged = log.read()
+        # An event's winner may have moved to another patient, so take the
+        # latest winner of every event these patients ever held, then keep theirs.
+        ids = logged.join(redo, ["patient_id"], "left_semi").select("event_id").distinct()
+        winners = latest_per_key(logged.join(ids, ["event_id"], "left_semi"), ["event_id"], [F.col(BATCH_COL).desc()])
+        fixed = (
+            winners.join(redo, ["patient_id"], "left_semi")
+            .groupBy("patient_id")
+            .agg(F.max("event_ts").alias("_fixed_ts"))
+        )
+        out = merged.join(fixed, ["patient_id"], "left").select(
+            "patient_id", "opt_outs", "bookings", "event_count",
+            F.coalesce("last_event_ts", "_fixed_ts").alias("last_event_ts"),
+        )
+        table.write(out.filter(F.col("event_count") > 0), batch_id)
+
+    _run(winner_updates(spark, source, max_files).writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    return _flag_view(table.current())
+
+
+DAILY_STATE_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("event_rows", T.LongType())])
+
+
 def stream_daily_outreach_counts(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
                                  max_files: int | None = None) -> DataFrame:
-    """Daily per-campaign counts over deduplicated events, including rows days late.
+    """Daily per-campaign counts over deduplicated events, late rows included.
 
-    A redelivery can move an event to another day or type, so a batch touches
-    the groups of its own rows and the groups of earlier versions of the same
-    event ids; those groups are recomputed from the log.
+    A redelivery that wins can move an event to another day or type; its -1
+    change takes it out of the old group and its +1 change adds it to the new
+    one. Each micro-batch adds its deltas to the previous (small) daily table.
     """
-    log = ChangeLog(spark, f"{state_dir}/events", schemas.OUTREACH_OUTCOMES)
-    table = VersionedTable(spark, f"{state_dir}/daily", DAILY_SCHEMA)
+    log = ChangeLog(spark, f"{state_dir}/winners", WINNER_LOG_SCHEMA)
+    staged = VersionedTable(spark, f"{state_dir}/updates", UPDATE_SCHEMA)
+    table = VersionedTable(spark, f"{state_dir}/daily", DAILY_STATE_SCHEMA)
     keys = ["campaign_id", "event_date"]
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = latest_per_key(normalize_outcomes(df), ["event_id"], latest_delivery_order())
-        log.append(rows, batch_id)
-        all_rows = log.read().withColumn("event_date", utc_date("event_ts"))
-        new_ids = all_rows.filter(F.col(BATCH_COL) == batch_id).select("event_id").distinct()
-        touched = all_rows.join(new_ids, ["event_id"], "left_semi").select(*keys).distinct()
-        ids = semi_join_null_safe(all_rows, touched, keys).select("event_id").distinct()
-        clean = latest_per_key(all_rows.join(ids, ["event_id"], "left_semi"), ["event_id"], latest_delivery_order())
-        recomputed = _daily_counts(semi_join_null_safe(clean, touched, keys))
-        table.write(refresh_keys(table.latest(before=batch_id), recomputed, touched, keys), batch_id)
-
-    stream = read_stream(spark, source, schemas.OUTREACH_OUTCOMES_RAW, max_files)
-    _run(stream.writeStream.foreachBatch(batch), checkpoint)
-    return table.current()
+    def batch(updates: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read several times below: write it once and read it back.
+        updates = staged.write(updates, batch_id)
+        changes = winner_changes(updates, log, batch_id)
+        sign = F.col("sign").cast("long")
+        t = F.col("event_type")
+        deltas = changes.groupBy("campaign_id", utc_date("event_ts").alias("event_date")).agg(
+            F.sum(F.when(t == SENT, sign).otherwise(0)).alias("d_sends"),
+            F.sum(F.when(t == OPT_OUT, sign).otherwise(0)).alias("d_opt"),
+            F.sum(F.when(t == SCHEDULED, sign).otherwise(0)).alias("d_sch"),
+            F.sum(sign).alias("d_rows"),
+        )
+        prev = table.latest(before=batch_id)
+        if prev is None:
+            prev = spark.createDataFrame([], DAILY_STATE_SCHEMA)
+        j = prev.join(deltas, null_safe_keys(prev, deltas, keys), "full_outer")
+        zero = F.lit(0).cast("long")
+        out = j.select(
+            F.coalesce(prev.campaign_id, deltas.campaign_id).alias("campaign_id"),
+            F.coalesce(prev.event_date, deltas.event_date).alias("event_date"),
+            (F.coalesce("sends", zero) + F.coalesce("d_sends", zero)).alias("sends"),
+            (F.coalesce("opt_outs", zero) + F.coalesce("d_opt", zero)).alias("opt_outs"),
+            (F.coalesce("scheduled", zero) + F.coalesce("d_sch", zero)).alias("scheduled"),
+            (F.coalesce("event_rows", zero) + F.coalesce("d_rows", zero)).alias("event_rows"),
+        )
+        table.write(out.filter(F.col("event_rows") > 0), batch_id)
+
+    _run(winner_updates(spark, source, max_files).writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    return table.current().select(*DAILY_SCHEMA.fieldNames())
 
 
 def stream_intake_current_snapshot(spark: SparkSession, source: str, state_dir: str, checkpoint: str,

@@ -86,8 +86,11 @@ class VersionedTable:
             return None
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={vs[-1]}")
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``version`` (replacing a half-written one) and return it as written."""
+        target = f"{self.path}/v={version}"
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(self.schema).parquet(target)
 
     def current(self) -> DataFrame:
         t = self.latest()

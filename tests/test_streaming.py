@@ -28,7 +28,13 @@ def _events(spark):
          event_row("e3", "C", "SENT", at="2026-10-03 23:59", ingested="2026-10-22 09:01", campaign=None),
          event_row("e6", None, "SENT")],
         [event_row("e7", "D", "CANCELLED", at="2026-10-05 08:00", ingested=None),
-         event_row("e2", "B", "OPT_OUT", at="2026-10-01 09:00", ingested="2026-10-23 09:01")],
+         event_row("e2", "B", "OPT_OUT", at="2026-10-01 09:00", ingested="2026-10-23 09:01"),
+         event_row("e8", "D", "SENT", at="2026-10-10 08:00", ingested="2026-10-10 08:01"),
+         event_row("e9", "E", "OPT_OUT", at="2026-10-11 08:00", ingested="2026-10-11 08:01")],
+        # Redeliveries that move an event earlier (taking away its patient's newest
+        # time) and to another patient id spelling.
+        [event_row("e8", "D", "SENT", at="2026-10-04 08:00", ingested="2026-10-12 08:01"),
+         event_row("e9", " e", "OPT_OUT", at="2026-10-11 08:00", ingested="2026-10-12 08:01")],
     ]
     return [table(spark, "outreach_outcomes_raw", b) for b in batches]
 
