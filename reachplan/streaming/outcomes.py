@@ -11,9 +11,10 @@
 Late and redelivered rows are never dropped (no watermark discards them). The
 outcome streams keep each event id's winning delivery in Spark's state store
 (a streaming aggregation) and turn every change of winner into -1/+1 rows,
-which update the result tables by deltas; the intake snapshot keeps a change log and refreshes the
-patients each micro-batch touches. Results equal the batch rules over all rows
-seen so far, whatever the order and timing of arrival.
+which update the result tables by deltas; the intake snapshot keeps each
+patient's newest row the same way and replaces the rows of touched patients.
+Results equal the batch rules over all rows seen so far, whatever the order
+and timing of arrival.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ from reachplan.streaming.state import (
     ChangeLog,
     VersionedTable,
     null_safe_keys,
-    refresh_keys,
 )
 
 FLAGS_SCHEMA = T.StructType(
@@ -304,26 +304,30 @@ def stream_intake_current_snapshot(spark: SparkSession, source: str, state_dir:
                                    max_files: int | None = None) -> DataFrame:
     """Latest intake row per patient (intake time, then landing time, NULL oldest).
 
-    An older row arriving later loses to the newer one already held, because
-    every refresh reapplies the same ordering to all rows of touched patients.
+    A streaming aggregation keyed by patient keeps ``max(struct(...))`` of the
+    patient's rows in Spark's state store, so an older row arriving later never
+    replaces a newer one. Each micro-batch emits only the patients it touched,
+    which replace their previous rows in the snapshot table.
     """
-    log = ChangeLog(spark, f"{state_dir}/intake", SNAPSHOT_SCHEMA)
     table = VersionedTable(spark, f"{state_dir}/snapshot", SNAPSHOT_SCHEMA)
-    order = [
-        F.col("intake_ts").desc_nulls_last(),
-        F.col("_ingested_at").desc_nulls_last(),
-        F.col("risk_tier").desc_nulls_last(),
-        F.col("phone_e164").desc_nulls_last(),
-    ]
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.select(*[F.upper("risk_tier").alias(c) if c == "risk_tier" else F.col(c) for c in SNAPSHOT_COLS])
-        log.append(latest_per_key(rows, ["patient_id"], order), batch_id)
-        logged = log.read()
-        touched = logged.filter(F.col(BATCH_COL) == batch_id).select("patient_id").distinct()
-        latest = latest_per_key(logged.join(touched, ["patient_id"], "left_semi"), ["patient_id"], order)
-        table.write(refresh_keys(table.latest(before=batch_id), latest, touched, ["patient_id"]), batch_id)
-
+    rest = [c for c in SNAPSHOT_COLS if c not in ("patient_id", "intake_ts", "_ingested_at")]
+    ordered = ["intake_ts", "_ingested_at", *rest]
     stream = read_stream(spark, source, schemas.PATIENT_INTAKE, max_files)
-    _run(stream.writeStream.foreachBatch(batch), checkpoint)
+    latest = (
+        stream.withColumn("risk_tier", F.upper("risk_tier"))
+        .groupBy("patient_id")
+        .agg(F.max(F.struct(*ordered)).alias("r"))
+        .select("patient_id", *[F.col(f"r.{c}").alias(c) for c in ordered])
+        .select(*SNAPSHOT_COLS)
+    )
+
+    def batch(updates: DataFrame, batch_id: int) -> None:
+        previous = table.latest(before=batch_id)
+        if previous is None:
+            table.write(updates, batch_id)
+            return
+        kept = previous.join(updates.select("patient_id"), ["patient_id"], "left_anti")
+        table.write(kept.unionByName(updates.select(*SNAPSHOT_COLS)), batch_id)
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
     return table.current()

@@ -9,8 +9,8 @@ Two pieces, both plain Parquet folders under a shared path:
   readers take the newest finished version. A version is built from the
   previous one, so replaying a batch rebuilds the same version.
 
-Per-key results are refreshed only for keys touched by a batch: the previous
-version minus those keys, plus the keys recomputed from the change log.
+A micro-batch's result is built from the previous version and the batch's
+own rows or changes, never from a rescan of everything seen so far.
 """
 
 from __future__ import annotations
@@ -103,17 +103,3 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
-
-
-def refresh_keys(previous: DataFrame | None, recomputed: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Previous rows whose key was not touched, plus the recomputed rows of touched keys."""
-    if previous is None:
-        return recomputed
-    t = touched.select(*keys).distinct()
-    kept = previous.join(t, null_safe_keys(previous, t, keys), "left_anti")
-    return kept.unionByName(recomputed.select(*previous.columns))
-
-
-def semi_join_null_safe(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    k = keys_df.select(*keys).distinct()
-    return df.join(k, null_safe_keys(df, k, keys), "left_semi")

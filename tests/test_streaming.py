@@ -116,7 +116,11 @@ def test_intake_snapshot_keeps_newest_row(spark, scratch):
     frames[2] = frames[2].withColumn("_ingested_at", F.lit(None).cast("timestamp"))
     src = f"{scratch}/src"
     os.makedirs(src)
-    _write_files(frames, src)
+    _write_files(frames[:2], src)
+    outcomes.stream_intake_current_snapshot(spark, src + "/", f"{scratch}/state", f"{scratch}/ck", max_files=1)
+    _write_files(frames[2:], src, start=2)
+    outcomes.stream_intake_current_snapshot(spark, src + "/", f"{scratch}/state", f"{scratch}/ck", max_files=1)
+    _replay_last_batch(f"{scratch}/ck")
     snap = outcomes.stream_intake_current_snapshot(spark, src + "/", f"{scratch}/state", f"{scratch}/ck", max_files=1)
     got = {r["patient_id"]: r for r in snap.collect()}
     assert got["A"]["risk_score_raw"] == 1.0
