@@ -67,6 +67,28 @@ def priority_score(risk: Column, days: Column, chronic: Column, no_shows: Column
     )
 
 
+def resolve_tier(has_intake: Column, has_vip: Column, intake_ts: Column, vip_ts: Column, intake_tier: Column,
+                 vip_tier: Column) -> Column:
+    """Current tier: VIP when a VIP arrival exists and no intake row is newer; else the
+    upper-cased (not trimmed) intake tier, falling back to the arrival's tier."""
+    return F.when(has_vip & (~has_intake | (vip_ts >= intake_ts)), F.lit("VIP")).otherwise(
+        F.upper(F.coalesce(intake_tier, vip_tier))
+    )
+
+
+def eligibility(consent: Column, do_not_contact: Column, valid_phone: Column, opted_out: Column, scheduled: Column,
+                tier: Column, rules: CampaignRules) -> Column:
+    """Three-valued eligibility: NULL when only NULL inputs stand in the way (never selected)."""
+    return (
+        (consent == F.lit(True))
+        & (do_not_contact == F.lit(False))
+        & (valid_phone == F.lit(True))
+        & ~opted_out
+        & ~scheduled
+        & tier.isin(*rules.eligible_tiers)
+    )
+
+
 def priority_order(tier_rank_col: str = "risk_tier_rank", score_col: str = "weighted_priority_score",
                    key_col: str = "patient_id") -> list[Column]:
     """Queue order: tier rank, then score high to low with NaN below every number, then id."""

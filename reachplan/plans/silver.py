@@ -16,8 +16,10 @@ from reachplan.config import OPT_OUT, SCHEDULED, CampaignRules
 from reachplan.functions.columns import (
     blank_to_null,
     days_since,
+    eligibility,
     is_valid_phone,
     priority_score,
+    resolve_tier,
     tier_rank,
     trim_ws,
 )
@@ -124,6 +126,27 @@ def _vip_struct_type() -> T.StructType:
     )
 
 
+def latest_intake(intake: DataFrame) -> DataFrame:
+    """One row per patient: the newest intake row (intake time, then landing time, NULL oldest)."""
+    return (
+        intake.groupBy("patient_id")
+        .agg(F.max(F.struct(F.col("intake_ts").alias("ts"), F.col("_ingested_at").alias("ing"), *_INTAKE_FIELDS)).alias("i"))
+        .select("patient_id", F.col("i.ts").alias("intake_ts"), F.col("i.ing").alias("_ingested_at"),
+                *[F.col(f"i.{n}").alias(n) for n in _INTAKE_FIELDS])
+    )
+
+
+def latest_vip(vip: DataFrame) -> DataFrame:
+    """One row per patient: the newest VIP arrival (arrival time, then landing time, NULL oldest)."""
+    return (
+        vip.groupBy("patient_id")
+        .agg(F.max(F.struct(F.col("arrival_ts").alias("ts"), F.col("_ingested_at").alias("ing"), "risk_tier",
+                            "vip_reason")).alias("v"))
+        .select("patient_id", F.col("v.ts").alias("arrival_ts"), F.col("v.ing").alias("_ingested_at"),
+                F.col("v.risk_tier").alias("risk_tier"), F.col("v.vip_reason").alias("vip_reason"))
+    )
+
+
 def patient_universe(intake: DataFrame, vip: DataFrame, clean: DataFrame, as_of: dt.date,
                      rules: CampaignRules | None = None) -> DataFrame:
     """One current row per patient seen in the intake or VIP feed, with eligibility.
@@ -135,6 +158,8 @@ def patient_universe(intake: DataFrame, vip: DataFrame, clean: DataFrame, as_of:
     holding a large share of the events is collapsed before the shuffle rather
     than sent to one task. ``max`` of a struct compares field by field with
     NULL lowest, which is exactly "newest first, NULL landing time oldest".
+    It computes what ``latest_intake`` and ``latest_vip`` joined (full outer)
+    with ``outcome_flags`` would give, without the joins.
     """
     rules = rules or CampaignRules()
     ist, vst = _intake_struct_type(), _vip_struct_type()
@@ -179,10 +204,7 @@ def patient_universe(intake: DataFrame, vip: DataFrame, clean: DataFrame, as_of:
     )
     has_i = F.col("i").isNotNull()
     has_v = F.col("v").isNotNull()
-    tier = (
-        F.when(has_v & (~has_i | (F.col("v.ts") >= F.col("i.ts"))), F.lit("VIP"))
-        .otherwise(F.upper(F.coalesce(F.col("i.risk_tier"), F.col("v.risk_tier"))))
-    )
+    tier = resolve_tier(has_i, has_v, F.col("i.ts"), F.col("v.ts"), F.col("i.risk_tier"), F.col("v.risk_tier"))
     base = per_patient.select(
         "patient_id",
         F.greatest(F.col("i.ts"), F.col("v.ts")).alias("snapshot_ts"),
@@ -195,13 +217,9 @@ def patient_universe(intake: DataFrame, vip: DataFrame, clean: DataFrame, as_of:
         F.coalesce(F.col("opt"), F.lit(False)).alias("has_opted_out"),
         F.coalesce(F.col("sch"), F.lit(False)).alias("already_scheduled"),
     )
-    eligible = (
-        (F.col("consent_sms") == F.lit(True))
-        & (F.col("do_not_contact") == F.lit(False))
-        & (F.col("is_valid_phone") == F.lit(True))
-        & ~F.col("has_opted_out")
-        & ~F.col("already_scheduled")
-        & F.col("risk_tier").isin(*rules.eligible_tiers)
+    eligible = eligibility(
+        F.col("consent_sms"), F.col("do_not_contact"), F.col("is_valid_phone"), F.col("has_opted_out"),
+        F.col("already_scheduled"), F.col("risk_tier"), rules,
     )
     return base.withColumn("is_eligible", eligible).select(*schemas.names(schemas.PATIENT_UNIVERSE))
 

@@ -142,3 +142,16 @@ def test_reconcile_does_not_depend_on_split(spark):
         assert sorted(map(tuple, part.collect())) == sorted(map(tuple, full.collect()))
     late = {r["event_id"]: r["is_late"] for r in full.collect()}
     assert late == {"e1": True, "e2": False}
+
+
+def test_latest_rows_null_landing_time_is_oldest(spark):
+    intake = table(spark, "patient_intake", [
+        intake_row("A", risk=1.0, at="2026-10-01 08:00", ingested="2026-10-01 09:00"),
+        dict(intake_row("A", risk=2.0, at="2026-10-01 08:00"), _ingested_at=None),
+        intake_row("A", risk=3.0, at="2026-09-30 08:00", ingested="2026-10-09 09:00"),
+    ])
+    got = silver.latest_intake(intake).collect()
+    assert len(got) == 1 and got[0]["risk_score_raw"] == 1.0
+    vip = table(spark, "vip_arrivals", [vip_row("A", at="2026-10-01 08:00", reason="old"),
+                                        vip_row("A", at="2026-10-02 08:00", reason="new")])
+    assert [r["vip_reason"] for r in silver.latest_vip(vip).collect()] == ["new"]
