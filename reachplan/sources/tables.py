@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reachplan.session import apply_session_conf
 from reachplan.sources import schemas
 
 
@@ -19,7 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` under its declared schema."""
+    """Read table ``name`` from ``data_dir`` under its declared schema.
+
+    All times are UTC: days are UTC days and run times are UTC wall-clock
+    values, so the session time zone is set to UTC before any job reads input.
+    """
+    apply_session_conf(spark)
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
