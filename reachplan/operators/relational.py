@@ -38,13 +38,26 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     its keys, as a MERGE would require.
     """
     cols = target.columns
-    kept = target.join(source.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.select(*cols).unionByName(source.select(*cols))
+    return _anti_join(target, source, keys).select(*cols).unionByName(source.select(*cols))
 
 
 def guarded_insert(existing: DataFrame, new_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``new_rows`` whose key matches no existing row (NOT EXISTS on ``keys``)."""
-    return new_rows.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+    return _anti_join(new_rows, existing, keys)
+
+
+def _anti_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``other``; a NULL key part never matches.
+
+    Rows with a NULL key part skip the join, so however many there are they do
+    not all hash to one task.
+    """
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    other_keys = other.select(*keys).distinct()
+    matched_side = df.filter(~has_null).join(other_keys, list(keys), "left_anti")
+    return matched_side.unionByName(df.filter(has_null))
 
 
 def _number_sorted(ordered: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:

@@ -82,3 +82,12 @@ def test_tag_violations_lists_rules_in_order(spark):
     tagged = tag_violations(df, [("NO_A", F.col("a").isNull()), ("NO_B", F.col("b").isNull())])
     got = [(r["violations"], r["is_valid"]) for r in tagged.collect()]
     assert got == [(["NO_A", "NO_B"], False), (["NO_B"], False), ([], True)]
+
+
+def test_null_keys_never_match_and_are_kept(spark):
+    target = spark.createDataFrame([(None, 1), ("a", 2), (None, 3)], "k string, v int")
+    source = spark.createDataFrame([(None, 9), ("a", 8)], "k string, v int")
+    got = sorted(map(tuple, relational.upsert(target, source, ["k"]).collect()), key=str)
+    assert got == sorted([(None, 1), (None, 3), (None, 9), ("a", 8)], key=str)
+    new = relational.guarded_insert(target, source, ["k"]).collect()
+    assert [tuple(r) for r in new] == [(None, 9)]
