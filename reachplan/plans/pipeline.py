@@ -10,6 +10,7 @@ and a finished step is not redone.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,13 @@ class RunResult:
     blocked_by: list[str] = field(default_factory=list)
 
 
+def _in_parallel(steps: dict) -> dict:
+    """Run independent steps (each submitting its own Spark jobs) from concurrent driver threads."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_key(params: RunParams) -> str:
     return f"{params.campaign_id}-w{params.week_num}-{params.run_ts:%Y%m%dT%H%M%S}"
 
@@ -96,53 +104,70 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
     landed_at = params.run_ts
 
     # Bronze: this run's landing, kept in its own folder so a restart replaces it.
-    for name, raw in (
-        ("patient_intake", feeds.intake),
-        ("vip_arrivals", feeds.vip),
-        ("outreach_outcomes_raw", feeds.outcomes),
-    ):
-        t[name] = write_table(land(raw, name, landed_at), f"{root}/bronze/{name}/run={key}", name)
+    # The three feeds are independent, so their Spark jobs are submitted together.
+    landings = {
+        name: (lambda name=name, raw=raw: write_table(land(raw, name, landed_at), f"{root}/bronze/{name}/run={key}", name))
+        for name, raw in (
+            ("patient_intake", feeds.intake),
+            ("vip_arrivals", feeds.vip),
+            ("outreach_outcomes_raw", feeds.outcomes),
+        )
+    }
+    t.update(_in_parallel(landings))
     checks = {"intake": t["patient_intake"], "vip": t["vip_arrivals"], "raw": t["outreach_outcomes_raw"]}
-    t["dq_bronze"] = _summary(spark, checks, ("bronze",), f"{root}/dq/{key}/bronze")
 
-    # Silver: rebuilt in full into run-keyed folders.
-    t["outreach_outcomes"] = write_table(
-        silver.silver_outcomes(t["outreach_outcomes_raw"]), f"{root}/silver/outreach_outcomes/{key}",
-        "outreach_outcomes",
-    )
-    t["patient_universe"] = write_once(
-        silver.patient_universe(t["patient_intake"], t["vip_arrivals"], t["outreach_outcomes"],
-                                params.as_of, params.rules),
-        f"{root}/silver/patient_universe/{key}", schemas.PATIENT_UNIVERSE,
-    )
-    t["patient_priority_scored"] = write_once(
-        silver.priority_scored(t["patient_universe"], params.run_ts, params.rules),
-        f"{root}/silver/patient_priority_scored/{key}", schemas.PATIENT_PRIORITY_SCORED,
-    )
-    checks.update(clean=t["outreach_outcomes"], universe=t["patient_universe"], scored=t["patient_priority_scored"])
-    t["dq_silver"] = _summary(spark, checks, ("silver",), f"{root}/dq/{key}/silver")
-
-    # Gold: calendar upsert, candidates, guarded ledger append, appointment facts.
-    source = state.calendar_source
-    if source is None:
-        source = state.calendar.filter(F.col("campaign_id") == params.campaign_id)
-    t["dim_campaign_week"] = write_once(
-        gold.merge_campaign_calendar(state.calendar, source), f"{root}/gold/dim_campaign_week/{key}",
-        schemas.CAMPAIGN_WEEKS,
-    )
-    t["dispatch_candidates_current"] = write_once(
-        gold.dispatch_candidates(t["patient_priority_scored"], t["dim_campaign_week"], state.ledger,
-                                 params.campaign_id, params.week_num, params.run_ts),
-        f"{root}/gold/dispatch_candidates_current/{key}", schemas.DISPATCH_LEDGER,
-    )
-    t["fact_campaign_dispatch"] = write_table(
-        gold.append_new_dispatches(state.ledger, t["dispatch_candidates_current"]),
-        f"{root}/gold/fact_campaign_dispatch/{key}", "dispatch_ledger",
-    )
-    t["fact_appointment_outcome"] = write_table(
-        gold.merge_appointment_outcomes(state.facts, t["outreach_outcomes"]),
-        f"{root}/gold/fact_appointment_outcome/{key}", "appointment_facts",
-    )
+    # Bronze checks and the clean-event rebuild only read bronze: run them together.
+    t.update(_in_parallel({
+        "dq_bronze": lambda: _summary(spark, dict(checks), ("bronze",), f"{root}/dq/{key}/bronze"),
+        "outreach_outcomes": lambda: write_table(
+            silver.silver_outcomes(t["outreach_outcomes_raw"]), f"{root}/silver/outreach_outcomes/{key}",
+            "outreach_outcomes",
+        ),
+    }))
+
+    def selection() -> dict[str, DataFrame]:
+        """Universe, scores, silver checks, calendar, candidates and the guarded ledger append."""
+        out: dict[str, DataFrame] = {}
+        out["patient_universe"] = write_once(
+            silver.patient_universe(t["patient_intake"], t["vip_arrivals"], t["outreach_outcomes"],
+                                    params.as_of, params.rules),
+            f"{root}/silver/patient_universe/{key}", schemas.PATIENT_UNIVERSE,
+        )
+        out["patient_priority_scored"] = write_once(
+            silver.priority_scored(out["patient_universe"], params.run_ts, params.rules),
+            f"{root}/silver/patient_priority_scored/{key}", schemas.PATIENT_PRIORITY_SCORED,
+        )
+        checks.update(clean=t["outreach_outcomes"], universe=out["patient_universe"],
+                      scored=out["patient_priority_scored"])
+        out["dq_silver"] = _summary(spark, checks, ("silver",), f"{root}/dq/{key}/silver")
+        source = state.calendar_source
+        if source is None:
+            source = state.calendar.filter(F.col("campaign_id") == params.campaign_id)
+        out["dim_campaign_week"] = write_once(
+            gold.merge_campaign_calendar(state.calendar, source), f"{root}/gold/dim_campaign_week/{key}",
+            schemas.CAMPAIGN_WEEKS,
+        )
+        out["dispatch_candidates_current"] = write_once(
+            gold.dispatch_candidates(out["patient_priority_scored"], out["dim_campaign_week"], state.ledger,
+                                     params.campaign_id, params.week_num, params.run_ts),
+            f"{root}/gold/dispatch_candidates_current/{key}", schemas.DISPATCH_LEDGER,
+        )
+        out["fact_campaign_dispatch"] = write_table(
+            gold.append_new_dispatches(state.ledger, out["dispatch_candidates_current"]),
+            f"{root}/gold/fact_campaign_dispatch/{key}", "dispatch_ledger",
+        )
+        return out
+
+    # Silver and gold selection, and the appointment-fact upsert, only share the clean events.
+    parts = _in_parallel({
+        "selection": selection,
+        "facts": lambda: write_table(
+            gold.merge_appointment_outcomes(state.facts, t["outreach_outcomes"]),
+            f"{root}/gold/fact_appointment_outcome/{key}", "appointment_facts",
+        ),
+    })
+    t.update(parts["selection"])
+    t["fact_appointment_outcome"] = parts["facts"]
     checks.update(ledger=t["fact_campaign_dispatch"], calendar=t["dim_campaign_week"])
     t["dq_gold"] = _summary(spark, checks, ("gold",), f"{root}/dq/{key}/gold")
     t["dq_summary"] = t["dq_bronze"].unionByName(t["dq_silver"]).unionByName(t["dq_gold"])
