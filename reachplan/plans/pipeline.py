@@ -77,9 +77,13 @@ class RunResult:
     blocked_by: list[str] = field(default_factory=list)
 
 
+# Most independent steps a run submits at once from driver threads.
+MAX_CONCURRENT_STEPS = 8
+
+
 def _in_parallel(steps: dict) -> dict:
     """Run independent steps (each submitting its own Spark jobs) from concurrent driver threads."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(steps), MAX_CONCURRENT_STEPS))) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
         return {name: f.result() for name, f in futures.items()}
 
@@ -240,20 +244,26 @@ def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, l
     state = ledger.filter(
         (F.col("campaign_id") != campaign_id) | (F.col("dispatch_ts") < F.lit(first_run).cast("timestamp"))
     )
-    for w in weeks:
-        run_ts = dt.datetime.combine(w["week_start_date"], dt.time(run_hour))
+
+    def scores_for(week_num: int, run_ts: dt.datetime) -> DataFrame:
         clean = silver.silver_outcomes(visible_at(feeds.outcomes, "event_ts", run_ts))
         universe = silver.patient_universe(
             visible_at(feeds.intake, "intake_ts", run_ts), visible_at(feeds.vip, "arrival_ts", run_ts),
             clean, run_ts.date(), rules,
         )
-        scored = write_once(
+        return write_once(
             silver.priority_scored(universe, run_ts, rules),
-            f"{root}/replay/{campaign_id}/week={w['week_num']}/scored", schemas.PATIENT_PRIORITY_SCORED,
+            f"{root}/replay/{campaign_id}/week={week_num}/scored", schemas.PATIENT_PRIORITY_SCORED,
         )
-        candidates = gold.dispatch_candidates(scored, calendar, state, campaign_id, int(w["week_num"]), run_ts)
+
+    # Scores depend only on what had landed by each run, not on the ledger, so
+    # all weeks are scored concurrently; selection then runs week by week.
+    runs = {int(w["week_num"]): dt.datetime.combine(w["week_start_date"], dt.time(run_hour)) for w in weeks}
+    scored = _in_parallel({w: (lambda w=w, ts=ts: scores_for(w, ts)) for w, ts in runs.items()})
+    for w, run_ts in runs.items():
+        candidates = gold.dispatch_candidates(scored[w], calendar, state, campaign_id, w, run_ts)
         state = write_table(
             gold.append_new_dispatches(state, candidates),
-            f"{root}/replay/{campaign_id}/week={w['week_num']}/ledger", "dispatch_ledger",
+            f"{root}/replay/{campaign_id}/week={w}/ledger", "dispatch_ledger",
         )
     return state
