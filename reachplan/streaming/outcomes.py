@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from reachplan.config import OPT_OUT, SCHEDULED, SENT
 from reachplan.functions.columns import utc_date
-from reachplan.operators.relational import bounded_broadcast, latest_per_key
+from reachplan.operators.relational import bounded_broadcast, collect_small, latest_per_key
 from reachplan.plans.silver import normalize_outcomes
 from reachplan.session import apply_session_conf
 from reachplan.sources import schemas
@@ -110,10 +110,19 @@ WINNER_FIELDS = [
     "campaign_id", "patient_id", "appointment_dt",
 ]
 CHANGE_COLS = ["event_id", "patient_id", "campaign_id", "event_type", "event_ts", "sign"]
+# The winner log is split into this many event-id buckets, so a lookup of
+# redelivered events reads only the buckets those events fall in.
+WINNER_BUCKETS = 16
 WINNER_LOG_SCHEMA = T.StructType(
-    [T.StructField("event_id", T.StringType())] + [schemas.OUTREACH_OUTCOMES[f] for f in WINNER_FIELDS]
+    [T.StructField("event_id", T.StringType())]
+    + [schemas.OUTREACH_OUTCOMES[f] for f in WINNER_FIELDS]
+    + [T.StructField("bucket", T.IntegerType())]
 )
-UPDATE_SCHEMA = T.StructType(WINNER_LOG_SCHEMA.fields + [T.StructField("_new", T.BooleanType())])
+UPDATE_SCHEMA = T.StructType(WINNER_LOG_SCHEMA.fields[:-1] + [T.StructField("_new", T.BooleanType())])
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("event_id"), F.lit(WINNER_BUCKETS)).cast("int")
 
 
 def winner_updates(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -145,7 +154,12 @@ def winner_changes(updates: DataFrame, log: ChangeLog, batch_id: int) -> DataFra
     the latest logged winner from an earlier batch; new events only add +1.
     """
     old_ids = updates.filter(~F.col("_new")).select("event_id")
-    earlier = log.read().filter(F.col(BATCH_COL) < batch_id).join(bounded_broadcast(old_ids), ["event_id"], "left_semi")
+    buckets = [r[0] for r in collect_small(old_ids.select(_bucket()).distinct(), WINNER_BUCKETS)]
+    earlier = (
+        log.read()
+        .filter((F.col(BATCH_COL) < batch_id) & F.col("bucket").isin(buckets))
+        .join(bounded_broadcast(old_ids), ["event_id"], "left_semi")
+    )
     previous = latest_per_key(earlier, ["event_id"], [F.col(BATCH_COL).desc()]).select(
         "event_id", *[F.col(f).alias(f"_p{i}") for i, f in enumerate(WINNER_FIELDS)]
     )
@@ -155,7 +169,7 @@ def winner_changes(updates: DataFrame, log: ChangeLog, batch_id: int) -> DataFra
         same = same & F.col(f).eqNullSafe(F.col(f"_p{i}"))
     had_previous = F.col("_p1").isNotNull()
     changed = joined.filter(~(had_previous & same))
-    log.append(changed.select(*WINNER_LOG_SCHEMA.fieldNames()), batch_id)
+    log.append(changed.withColumn("bucket", _bucket()).select(*WINNER_LOG_SCHEMA.fieldNames()), batch_id)
     pos = {f: i for i, f in enumerate(WINNER_FIELDS)}
     added = changed.select("event_id", "patient_id", "campaign_id", "event_type", "event_ts",
                            F.lit(1).alias("sign"))
@@ -202,7 +216,7 @@ def stream_outcome_flags(spark: SparkSession, source: str, state_dir: str, check
     when a change removes a patient's newest event time is that patient's
     newest time recomputed from the logged winners.
     """
-    log = ChangeLog(spark, f"{state_dir}/winners", WINNER_LOG_SCHEMA)
+    log = ChangeLog(spark, f"{state_dir}/winners", WINNER_LOG_SCHEMA, partition_cols=("bucket",))
     staged = VersionedTable(spark, f"{state_dir}/updates", UPDATE_SCHEMA)
     table = VersionedTable(spark, f"{state_dir}/flags", FLAG_STATE_SCHEMA)
 
@@ -266,7 +280,7 @@ def stream_daily_outreach_counts(spark: SparkSession, source: str, state_dir: st
     change takes it out of the old group and its +1 change adds it to the new
     one. Each micro-batch adds its deltas to the previous (small) daily table.
     """
-    log = ChangeLog(spark, f"{state_dir}/winners", WINNER_LOG_SCHEMA)
+    log = ChangeLog(spark, f"{state_dir}/winners", WINNER_LOG_SCHEMA, partition_cols=("bucket",))
     staged = VersionedTable(spark, f"{state_dir}/updates", UPDATE_SCHEMA)
     table = VersionedTable(spark, f"{state_dir}/daily", DAILY_STATE_SCHEMA)
     keys = ["campaign_id", "event_date"]
