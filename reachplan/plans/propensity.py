@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachplan.config import SCHEDULED, SENT
+from reachplan.session import checkpoint_root
 
 FEATURES = ["risk_score", "recency_days", "chronic", "no_shows", "is_vip", "is_high"]
 
@@ -98,6 +99,7 @@ def booking_propensity(clean: DataFrame, scored: DataFrame, horizon_days: int =
     # One row per patient with features and send history, written once to the
     # checkpoint folder: training, evaluation and scoring all read it, and the
     # long lineage behind it is not recomputed for each of them.
+    checkpoint_root(scored.sparkSession)
     patients = patient_features(scored).join(history, ["patient_id"], "left").checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     data = patients.filter(F.col("n_sends") > 0).select(
