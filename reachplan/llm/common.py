@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,13 @@ from pyspark.sql import functions as F
 from reachplan.session import work_dir
 
 
+#: The folder that holds this library.
+HOME = str(Path(__file__).resolve().parents[2])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder. Also lets Python workers find this library where the session's process does."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", HOME)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -1,8 +1,10 @@
 """Passages that repeat across documents, found by MinHash over small paragraphs.
 
-A repeated passage may start and end anywhere in a line, so paragraphs are cut
-by content: a word begins one when its hash is the smallest among its neighbours.
-Inside a passage the cuts fall at the same words wherever the passage stands.
+A repeated passage may start and end anywhere in a line, so long lines are cut
+into paragraphs by content: a word begins one when its hash is the smallest among
+its neighbours. Inside a passage the cuts fall at the same words wherever the
+passage stands. Lines always end a paragraph, so a footer that many pages share
+doesn't make their other words look alike.
 
 Each paragraph gets the smallest of its five-word shingle hashes under several
 functions. Two of them are bands of one row: paragraphs with Jaccard similarity
@@ -14,7 +16,7 @@ the exact Jaccard similarity is checked on the shingles themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -54,40 +56,54 @@ def cuts(word_hashes: np.ndarray) -> np.ndarray:
     return inner[(value[inner] < window[inner - RADIUS]) & (value[inner] <= window[inner + 1])] + 1
 
 
-def paragraphs(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word of each paragraph (and the end of the last), all shingle hashes, and each paragraph's first shingle and end."""
-    words = words_of(text)
-    hashes = np.fromiter(map(crc32, words, repeat(0)), np.uint64, len(words))
-    bounds = np.concatenate([[0], cuts(hashes), [len(words)]])
-    width = min(SHINGLE_WORDS, len(words))
-    shingles = np.zeros(max(0, len(words) - width + 1) if width else 0, np.uint64)
-    for k in range(width):
+def paragraphs(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All shingle hashes of a text, and for each paragraph its shingles' range, first word, words and 64-bit name.
+
+    Paragraphs shorter than a shingle are left out.
+    """
+    lines = [words_of(line) for line in (text or b"").split(b"\n")]
+    words = list(chain.from_iterable(lines))
+    if len(words) < SHINGLE_WORDS:
+        none = np.zeros(0, np.int64)
+        return none.astype(np.uint64), none.reshape(0, 2), none, none.astype(np.uint64)
+    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    line_starts = np.unique(np.concatenate([[0], np.cumsum([len(x) for x in lines])]))
+    inner = cuts(hashes)
+    line = np.searchsorted(line_starts, inner, "right")
+    inner = inner[(inner - line_starts[line - 1] > RADIUS) & (line_starts[line] - inner > RADIUS)]
+    bounds = np.sort(np.concatenate([line_starts, inner]))
+    n_words, first = np.diff(bounds), bounds[:-1]
+    first, n_words = first[n_words >= SHINGLE_WORDS], n_words[n_words >= SHINGLE_WORDS]
+    shingles = np.zeros(len(words) - SHINGLE_WORDS + 1, np.uint64)
+    for k in range(SHINGLE_WORDS):
         shingles = shingles * np.uint64(0x100000001B3) + hashes[k:k + len(shingles)]
-    ranges = np.stack([bounds[:-1], np.maximum(bounds[1:] - width + 1, bounds[:-1] + 1)], 1) if width else np.zeros((0, 2), np.int64)
-    return bounds, _mixed(shingles, 2), ranges
+    shingles, ranges = _mixed(shingles, 2), np.stack([first, first + n_words - SHINGLE_WORDS + 1], 1)
+    if not len(first):
+        return shingles, ranges, n_words, shingles[:0]
+    return shingles, ranges, n_words, _mixed(_over(np.add, shingles, ranges) + n_words.astype(np.uint64), 4)
+
+
+def _over(how: np.ufunc, x: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    return how.reduceat(np.append(x, x[-1:]), ranges.ravel())[::2]
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[] for _ in range(7)]
+            columns: list[list[np.ndarray]] = [[] for _ in types]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                bounds, shingles, ranges = paragraphs(text.as_py())
-                if not len(ranges):
-                    continue
-                padded = np.append(shingles, np.uint64(0))
-                over = lambda how, x: how.reduceat(x, ranges.ravel())[::2]
-                least = [over(np.minimum, np.append(_mixed(shingles, 3 + k), np.uint64(2**64 - 1))) for k in range(SKETCH_BYTES)]
-                sketch = sum((x & np.uint64(255)) << np.uint64(8 * k) for k, x in enumerate(least))
-                whole = _mixed(over(np.add, padded) + np.diff(bounds).astype(np.uint64), 4)
-                for column, x in zip(columns, (np.full(len(ranges), doc_id), bounds[:-1], np.diff(bounds), whole, least[0], least[1], sketch)):
-                    column.append(x)
+                shingles, ranges, n_words, names = paragraphs(text.as_py())
+                if len(ranges):
+                    least = [_over(np.minimum, _mixed(shingles, 3 + k), ranges) for k in range(SKETCH_BYTES)]
+                    sketch = sum((x & np.uint64(255)) << np.uint64(8 * k) for k, x in enumerate(least))
+                    for column, x in zip(columns, (np.full(len(ranges), doc_id), ranges[:, 0], n_words, names, least[0], least[1], sketch)):
+                        column.append(x)
             if columns[0]:
-                types = (np.int64, np.int32, np.int32, *[np.int64] * 4)
-                yield pa.record_batch([pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, types)], names)
+                yield pa.record_batch([pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, types)], names_of)
 
+    types = (np.int64, np.int32, np.int32, *[np.int64] * 4)
     schema = "doc_id long, first int, n_words int, paragraph long, band0 long, band1 long, sketch long"
-    names = [c.split()[0] for c in schema.split(", ")]
+    names_of = [c.split()[0] for c in schema.split(", ")]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
@@ -97,17 +113,17 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, sets = [], []
-            for firsts, names, text in zip(*(batch.column(k) for k in range(3))):
-                bounds, shingles, ranges = paragraphs(text.as_py())
-                place = dict(zip(bounds.tolist(), ranges.tolist()))
-                for first, name in zip(firsts.as_py(), names.as_py()):
-                    a, b = place[first]
+            for asked, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                shingles, ranges, _, names = paragraphs(text.as_py())
+                place = dict(zip(names.astype(np.int64).tolist(), ranges.tolist()))
+                for name in asked:
+                    a, b = place[name]
                     found.append(name)
                     sets.append(np.unique(shingles[a:b]).astype(np.int64))
             yield pa.record_batch([pa.array(found, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["paragraph", "shingles"])
 
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("paragraph").alias("names"))
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id").select("firsts", "names", "text")
+    by_doc = wanted.groupBy("doc_id").agg(F.collect_list("paragraph").alias("asked"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id").select("asked", "text")
     return texts.mapInArrow(run, "paragraph long, shingles array<long>")
 
 
@@ -117,7 +133,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     Returns a row for each occurrence: ``doc_id``, ``first`` (its first word's
     number), ``n_words``, ``source_doc_id`` (the first document of the group that
     its first paragraph belongs to) and ``removed`` (false in that document).
-    Adjacent repeated paragraphs make one passage. Paragraphs are grouped when a
+    Repeated paragraphs less than five words apart make one passage. Paragraphs are grouped when a
     chain of Jaccard similarities of at least ``similarity`` connects them.
     Words are those of ``phrase_index``. Null and empty texts have no passages;
     other columns are ignored; an empty table gives an empty result.
@@ -125,33 +141,39 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     all_of = write_once(_signatures(docs), "paragraphs")
     forms = write_once(
         all_of.groupBy("paragraph").agg(
-            F.min(F.struct("doc_id", "first")).alias("at"), F.max("doc_id").alias("last_doc"), *[F.min(c).alias(c) for c in ("band0", "band1", "sketch")]
-        ).select("paragraph", "at.*", "last_doc", "band0", "band1", "sketch"), "paragraph-forms")
+            F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc"), *[F.min(c).alias(c) for c in ("band0", "band1", "sketch")]
+        ), "paragraph-forms")
 
-    routed = forms.select("paragraph", "sketch", F.explode(F.array("band0", "band1")).alias("band"))
+    routed = forms.select("paragraph", "doc_id", "sketch", F.explode(F.array("band0", "band1")).alias("band"))
     a, b = routed.alias("a"), routed.alias("b")
     unlike = F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))
     ones = lambda byte: F.lit(sum(byte << (8 * k) for k in range(SKETCH_BYTES)))
     different = F.bit_count((unlike.bitwiseAND(ones(0x7F)) + ones(0x7F)).bitwiseOR(unlike).bitwiseAND(ones(0x80)))
     close = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.paragraph") < F.col("b.paragraph")) & (different <= MOST_DIFFERENT))
-    pairs = write_once(close.select(F.col("a.paragraph").alias("a"), F.col("b.paragraph").alias("b")).distinct(), "paragraph-pairs")
-    ends = pairs.select(F.col("a").alias("paragraph")).union(pairs.select("b")).distinct()
-    sets = write_once(_shingle_sets(docs, forms.join(ends, "paragraph").select("doc_id", "first", "paragraph")), "paragraph-shingles")
+    pairs = write_once(close.select(
+        F.col("a.paragraph").alias("a"), F.col("b.paragraph").alias("b"), F.col("a.doc_id").alias("doc_a"), F.col("b.doc_id").alias("doc_b")
+    ).distinct(), "paragraph-pairs")
+    ends = pairs.select(F.col("a").alias("paragraph"), F.col("doc_a").alias("doc_id")).union(pairs.select("b", "doc_b")).distinct()
+    sets = write_once(_shingle_sets(docs, ends), "paragraph-shingles")
     both = pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     linked = both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
+    # Only paragraphs that several documents have or that are linked can repeat.
     roots = connected_components(linked)
-    grouped = forms.join(roots, forms.paragraph == roots.node, "left").where(F.col("root").isNotNull() | (F.col("doc_id") < F.col("last_doc")))
-    grouped = grouped.select("paragraph", "doc_id", "last_doc", F.coalesce("root", "paragraph").alias("root"))
+    copied = forms.where("doc_id < last_doc").select("paragraph", "doc_id", "last_doc")
+    some = copied.union(ends.select("paragraph", "doc_id", F.col("doc_id").alias("last_doc"))).groupBy("paragraph").agg(
+        F.min("doc_id").alias("doc_id"), F.max("last_doc").alias("last_doc"))
+    grouped = some.join(roots, some.paragraph == roots.node, "left").select("paragraph", "doc_id", "last_doc", F.coalesce("root", "paragraph").alias("root"))
     owners = grouped.groupBy("root").agg(F.min("doc_id").alias("source_doc_id"), F.max("last_doc").alias("last")).where("source_doc_id < last")
     repeats = write_once(grouped.join(owners, "root").select("paragraph", "source_doc_id"), "paragraph-groups")
 
     found = all_of.select("doc_id", "first", "n_words", "paragraph").join(repeats, "paragraph").withColumn("removed", F.col("doc_id") != F.col("source_doc_id"))
     order = Window.partitionBy("doc_id").orderBy("first")
-    joins = (F.lag(F.col("first") + F.col("n_words")).over(order) == F.col("first")) & (F.lag("removed").over(order) == F.col("removed"))
+    gap = F.col("first") - F.lag(F.col("first") + F.col("n_words")).over(order)
+    joins = (gap < SHINGLE_WORDS) & (F.lag("removed").over(order) == F.col("removed"))
     runs = found.withColumn("run", F.sum(F.when(joins, 0).otherwise(1)).over(order))
     passages = runs.groupBy("doc_id", "run").agg(
-        F.min("first").cast("long").alias("first"), F.sum("n_words").alias("n_words"), F.min_by("source_doc_id", "first").alias("source_doc_id"), F.first("removed").alias("removed"))
+        F.min("first").cast("long").alias("first"), (F.max(F.col("first") + F.col("n_words")) - F.min("first")).cast("long").alias("n_words"), F.min_by("source_doc_id", "first").alias("source_doc_id"), F.first("removed").alias("removed"))
     return passages.where(F.col("n_words") >= least_words).drop("run")
