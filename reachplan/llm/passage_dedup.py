@@ -9,19 +9,20 @@ doesn't make their other words look alike.
 Each paragraph gets the smallest of its five-word shingle hashes under several
 functions. Two of them are bands of one row: paragraphs with Jaccard similarity
 ``s`` share one with probability 1 - (1 - s)^2, 96% at 0.8, and a passage has
-several paragraphs. The others, cut to a byte each, drop unlikely pairs before
+several paragraphs. A sketch of four bits of each drops unlikely pairs before
 the exact Jaccard similarity is checked on the shingles themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,9 +33,9 @@ from reachplan.llm.phrase_index import words_of
 SHINGLE_WORDS = 5
 #: Neighbours on either side that a paragraph's first word must beat; paragraphs have more words than this.
 RADIUS = 8
-SKETCH_BYTES = 7
-#: Of the sketch's bytes, so many may differ in candidates; 1.4 do on average at similarity 0.8.
-MOST_DIFFERENT = 3
+SKETCH = 16
+#: Of the sketch's parts, so many may differ in candidates; three do on average at similarity 0.8.
+MOST_DIFFERENT = 5
 
 
 def _mixed(x: np.ndarray, seed: int) -> np.ndarray:
@@ -94,8 +95,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shingles, ranges, n_words, names = paragraphs(text.as_py())
                 if len(ranges):
-                    least = [_over(np.minimum, _mixed(shingles, 3 + k), ranges) for k in range(SKETCH_BYTES)]
-                    sketch = sum((x & np.uint64(255)) << np.uint64(8 * k) for k, x in enumerate(least))
+                    least = [_over(np.minimum, _mixed(shingles, 3 + k), ranges) for k in range(SKETCH)]
+                    sketch = sum((x & np.uint64(15)) << np.uint64(4 * k) for k, x in enumerate(least))
                     for column, x in zip(columns, (np.full(len(ranges), doc_id), ranges[:, 0], n_words, names, least[0], least[1], sketch)):
                         column.append(x)
             if columns[0]:
@@ -147,8 +148,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     routed = forms.select("paragraph", "doc_id", "sketch", F.explode(F.array("band0", "band1")).alias("band"))
     a, b = routed.alias("a"), routed.alias("b")
     unlike = F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))
-    ones = lambda byte: F.lit(sum(byte << (8 * k) for k in range(SKETCH_BYTES)))
-    different = F.bit_count((unlike.bitwiseAND(ones(0x7F)) + ones(0x7F)).bitwiseOR(unlike).bitwiseAND(ones(0x80)))
+    parts = reduce(Column.bitwiseOR, [F.shiftrightunsigned(unlike, k) for k in range(4)]).bitwiseAND(F.lit(0x1111111111111111))
+    different = F.bit_count(parts)
     close = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.paragraph") < F.col("b.paragraph")) & (different <= MOST_DIFFERENT))
     pairs = write_once(close.select(
         F.col("a.paragraph").alias("a"), F.col("b.paragraph").alias("b"), F.col("a.doc_id").alias("doc_a"), F.col("b.doc_id").alias("doc_b")
