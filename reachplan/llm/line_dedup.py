@@ -1,7 +1,7 @@
 """Removal of lines that repeat across or within documents, small edits included.
 
 Lines are compared in a normal form (lower case, words only). Every normal form
-gets a 64-bit SimHash of its words, cut into five blocks. Forms that agree on
+gets a 64-bit SimHash of its distinct words, cut into five blocks. Forms that agree on
 any two blocks, which up to three differing bits can't prevent, become
 candidates if few bits differ, and are linked if their edit similarity is high
 enough. One occurrence of each connected group stays. All work is done by
@@ -33,28 +33,26 @@ def normal_form(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _majority(hashes: Column, width: int) -> Column:
-    """Bits set in over half of the hashes.
+def _ones(width: int) -> int:
+    return sum(1 << k for k in range(0, 64, width))
 
-    Each long holds 64 / ``width`` counters side by side, so ``width`` longs
-    count all bits at once. They hold up to 2 ** (width - 2) - 1 hashes: adding
-    a constant then lifts a counter's second-highest bit exactly when it is
-    over half, without touching its neighbour or the sign.
-    """
-    ones = sum(1 << k for k in range(0, 64, width))
-    top = 1 << (width - 2)
-    start = F.struct(*[F.lit(0).cast("long").alias(f"c{s}") for s in range(width)])
-    add = lambda c, h: F.struct(*[(c[f"c{s}"] + F.shiftrightunsigned(h, s).bitwiseAND(F.lit(ones))).alias(f"c{s}") for s in range(width)])
-    lift = (F.lit(top - 1) - F.floor(F.size(hashes) / 2)) * F.lit(ones)
-    over = lambda c, s: F.shiftleft(F.shiftrightunsigned((c[f"c{s}"] + lift).bitwiseAND(F.lit(top * ones)), width - 2), s)
-    return F.aggregate(hashes, start, add, lambda c: reduce(Column.bitwiseOR, [over(c, s) for s in range(width)]))
+
+def _counted(hashed: Column, width: int) -> list[Column]:
+    """One long for each bit position within a counter; together they hold all 64 bits of a hash, a counter each."""
+    return [F.shiftrightunsigned(hashed, s).bitwiseAND(F.lit(_ones(width))) for s in range(width)]
 
 
-def simhash(text: Column) -> Column:
-    """64-bit SimHash of the words of a normal form, for any number of words."""
-    hashes = F.transform(F.split(text, " "), lambda w: F.xxhash64(w))
-    n = F.size(hashes)
-    return F.when(n <= 63, _majority(hashes, 8)).when(n <= 16_383, _majority(hashes, 16)).otherwise(_majority(hashes, 32))
+def _over_half(counts: list[Column], n: Column) -> Column:
+    """Bits counted in over half of ``n`` hashes, for up to 2 ** (width - 2) - 1 of them.
+
+    Adding a constant lifts a counter's second-highest bit exactly when the
+    count is over half, without touching its neighbour or the sign.
+    """
+    width = len(counts)
+    top = 1 << (width - 2)
+    lift = (F.lit(top - 1) - F.floor(n / 2)) * F.lit(_ones(width))
+    over = [F.shiftleft(F.shiftrightunsigned((c + lift).bitwiseAND(F.lit(top * _ones(width))), width - 2), s) for s, c in enumerate(counts)]
+    return reduce(Column.bitwiseOR, over)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -63,6 +61,24 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", normal_form(F.col("line")).alias("form")).where("form != ''")
 
 
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no``, ``line`` (a hash of the normal form) and ``bits``, the SimHash of its distinct words.
+
+    Words are counted as rows, which Spark compiles to tight loops. Counters are
+    as wide as a text's size can need: a word takes at least two bytes.
+    """
+    key = ["doc_id", "line_no", "line"]
+
+    def counted(some: DataFrame, width: int) -> DataFrame:
+        words = _lines(some).select("doc_id", "line_no", F.xxhash64("form").alias("line"), F.explode(F.array_distinct(F.split("form", " "))).alias("word"))
+        sums = [F.sum(c).alias(f"c{s}") for s, c in enumerate(_counted(F.col("h"), width))]
+        sums = words.select(*key, F.xxhash64("word").alias("h")).groupBy(*key).agg(F.count("*").alias("n"), *sums)
+        return sums.select(*key, _over_half([F.col(f"c{s}") for s in range(width)], F.col("n")).alias("bits"))
+
+    short = F.octet_length("text") < 2 << 14
+    return counted(docs.where(short), 16).union(counted(docs.where(~short), 32))
+
+
 def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The group of every line that has a word.
 
@@ -74,8 +90,9 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     identity is a 64-bit hash of its form. Other columns are ignored; an empty
     table gives an empty result.
     """
-    lines = write_once(_lines(docs).select("doc_id", "line_no", F.xxhash64("form").alias("line"), simhash(F.col("form")).alias("bits")), "lines")
-    forms = write_once(lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("bits").alias("bits")), "line-forms")
+    lines = write_once(hashed_lines(docs), "lines")
+    first = F.min(F.struct("doc_id", "line_no")).alias("first")
+    forms = write_once(lines.groupBy("line").agg(first, F.min("bits").alias("bits")), "line-forms")
     block = lambda k: F.shiftrightunsigned("bits", BLOCKS[k][0]).bitwiseAND(F.lit((1 << BLOCKS[k][1]) - 1))
     keys = F.array(*[
         F.shiftleft(F.lit(way).cast("long"), 32).bitwiseOR(F.shiftleft(block(a), 13)).bitwiseOR(block(b))

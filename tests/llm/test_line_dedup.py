@@ -19,11 +19,13 @@ def edits(a, b):
 
 
 def test_simhash_counts_every_length(spark):
-    texts = [prose(k, n) for k, n in enumerate((1, 2, 3, 62, 63, 64, 700, 17_000))]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    rows = df.select(op.simhash(F.col("t")).alias("s"), F.transform(F.split("t", " "), lambda w: F.xxhash64(w)).alias("h")).collect()
-    for r in rows:
-        assert r.s & (2**64 - 1) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in r.h) > len(r.h))
+    texts = [" ".join(f"w{k}x{i}" for i in range(n)) + " again again" for k, n in enumerate((0, 1, 2, 61, 700, 3000, 16_383, 70_000))]
+    df = docs(spark, texts)
+    hashes = {r.doc_id: r.h for r in df.select("doc_id", F.transform(F.array_distinct(F.split("text", " ")), lambda w: F.xxhash64(w)).alias("h")).collect()}
+    got = {r.doc_id: r.bits for r in op.hashed_lines(df).collect()}
+    for k, h in hashes.items():
+        assert got[k] & (2**64 - 1) == sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in h) > len(h))
+    assert len(got) == len(texts)
 
 
 def test_groups_and_removal(spark):
