@@ -99,24 +99,34 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         for way, (a, b) in enumerate(combinations(range(5), 2))
     ])
     routed = forms.select("line", "bits", F.explode(keys).alias("key"))
-    a, b = routed.alias("a"), routed.alias("b")
-    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    close = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line")) & (differing <= MAX_BITS))
-    pairs = write_once(close.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "line-pairs")
+    hubs = routed.groupBy("key").agg(F.min("line").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
+    met = write_once(routed.join(hubs, "key"), "line-candidates")
 
     # The candidates' texts, read again from the first document that has each.
-    ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    places = forms.join(ends, "line").select("line", "first.*")
+    places = forms.join(met.select("line").distinct(), "line").select("line", "first.*")
     wanted = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = write_once(_lines(wanted).join(places, ["doc_id", "line_no"]).select("line", "form"), "line-texts")
-    both = pairs.join(texts.select(F.col("line").alias("a"), F.col("form").alias("x")), "a").join(
-        texts.select(F.col("line").alias("b"), F.col("form").alias("y")), "b"
-    )
-    longer = F.greatest(F.length("x"), F.length("y"))
-    most = F.floor(longer * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
-    linked = both.where(F.abs(F.length("x") - F.length("y")) <= most).where(F.levenshtein("x", "y") <= most)
 
-    roots = connected_components(linked.select("a", "b"))
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.select(F.col("line").alias("a"), F.col("form").alias("x")), "a").join(
+            texts.select(F.col("line").alias("b"), F.col("form").alias("y")), "b"
+        )
+        most = F.floor(F.greatest(F.length("x"), F.length("y")) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
+        near = both.withColumn("most", most).where(F.abs(F.length("x") - F.length("y")) <= F.col("most"))
+        return near.where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
+
+    # Lines first meet one line of their block. Two that are both linked to it are
+    # connected, so only the others need to meet the rest: copies by the thousand
+    # with small edits cost a link each and not a pair with each other.
+    star = write_once(similar(met.where("line != hub").select(F.col("line").alias("a"), F.col("hub").alias("b")).distinct()), "line-links")
+    apart = met.join(star, (F.col("line") == F.col("a")) & (F.col("hub") == F.col("b")), "left_anti").where("line != hub")
+    a, b = apart.alias("p"), met.alias("q")
+    differing = F.bit_count(F.col("p.bits").bitwiseXOR(F.col("q.bits")))
+    close = a.join(b, (F.col("p.key") == F.col("q.key")) & (F.col("p.line") != F.col("q.line")) & (differing <= MAX_BITS))
+    ends = F.col("p.line"), F.col("q.line")
+    linked = star.union(similar(close.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()))
+
+    roots = connected_components(linked)
     grouped = forms.join(roots, forms.line == roots.node, "left").select("line", "first", F.coalesce("root", "line").alias("root"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("kept"))
     first_of = write_once(grouped.join(firsts, "root").select("line", F.col("kept.doc_id").alias("first_doc_id"), F.col("kept.line_no").alias("first_line_no")), "line-groups")

@@ -19,7 +19,7 @@ def edits(a, b):
 
 
 def test_simhash_counts_every_length(spark):
-    texts = [" ".join(f"w{k}x{i}" for i in range(n)) + " again again" for k, n in enumerate((0, 1, 2, 61, 700, 3000, 16_383, 70_000))]
+    texts = ["start " + " ".join(f"w{k}x{i}" for i in range(n)) + " again again" for k, n in enumerate((1, 2, 3, 61, 700, 3000, 16_383, 70_000))]
     df = docs(spark, texts)
     hashes = {r.doc_id: r.h for r in df.select("doc_id", F.transform(F.array_distinct(F.split("text", " ")), lambda w: F.xxhash64(w)).alias("h")).collect()}
     got = {r.doc_id: r.bits for r in op.hashed_lines(df).collect()}
