@@ -107,33 +107,28 @@ def ledger_row(pid: str, week: int, status: str, rank=None, campaign="C1", tier=
 
 
 def sample_feeds(spark: SparkSession):
-    """Twelve intake rows, one VIP-only arrival and five events: a small campaign start."""
-    spec = [
-        ("P001", "VIP", 95, True, False, "+13105550101", "2026-06-07", 4, 1),
-        ("P002", "HIGH", 88, True, False, "+13105550102", "2026-03-09", 3, 2),
-        ("P003", "HIGH", 80, True, False, "+13105550103", "2026-09-20", 6, 1),
-        ("P004", "VIP", 92, True, False, "+13105550104", "2026-09-04", 5, 0),
-        ("P005", "HIGH", 75, True, False, "+13105550105", "2025-09-01", 7, 3),
-        ("P006", "HIGH", 70, True, False, "3105550106", "2026-05-15", 2, 0),
-        ("P007", "HIGH", 85, True, True, "+13105550107", "2026-01-10", 5, 2),
-        ("P008", "HIGH", 72, True, False, "+13105550108", "2026-08-05", 1, 4),
-        ("P009", "HIGH", 77, False, False, "+13105550109", "2026-04-30", 3, 2),
-        ("P010", "HIGH", 90, True, False, "+13105550110", "2026-02-12", 6, 1),
-        ("P011", "HIGH", 93, True, False, "+13105550111", "2026-01-22", 8, 2),
-        ("P012", "HIGH", 90, True, False, "+13105550112", "2025-10-01", 7, 3),
-    ]
+    """A small clinic on 5 October: four patients may be texted, each other one shows one reason against it."""
+    def patient(pid, risk, days, chronic=0, no_shows=0, **other):
+        visit = (d("2026-10-05") - dt.timedelta(days=days)).isoformat() if days is not None else None
+        return intake_row(pid, risk=risk, visit=visit, chronic=chronic, no_shows=no_shows, at="2026-10-04 22:00", **other)
+
     intake = table(spark, "patient_intake", [
-        intake_row(p, tier=t, risk=float(r), consent=c, dnc=n, phone=ph, visit=v, chronic=ch, no_shows=ns,
-                   at="2026-10-05 08:00")
-        for p, t, r, c, n, ph, v, ch, ns in spec
+        patient("escalated", 60.0, 10, 1, tier="VIP"),
+        patient("regular", 40.0, 70, 3, 2),
+        patient("never-seen", 64.0, None),
+        patient("clicked", 44.0, 30, 1, 1),
+        patient("refused", 50.0, 1, 2, consent=False),
+        patient("low-tier", 99.0, 20, 2, 2, tier="MEDIUM"),
+        patient("bad-phone", 20.0, 40, 5, phone="555 0100"),
+        patient("no-contact", 70.0, 0, 12, 9, dnc=True),
+        patient("opted-out", 30.0, 5),
+        patient("booked", 80.0, 7, 1),
     ])
-    vip = table(spark, "vip_arrivals", [vip_row("P013", at="2026-10-13 07:45")])
+    vip = table(spark, "vip_arrivals", [vip_row("walk-in", at="2026-10-05 06:30")])
     events = table(spark, "outreach_outcomes_raw", [
-        event_row("evt_001", "P001", "SENT", at="2026-10-06 15:00"),
-        event_row("evt_002", "P002", "SENT", at="2026-10-06 16:00"),
-        event_row("evt_003", "P010", "OPT_OUT", at="2026-10-07 10:00"),
-        event_row("evt_004", "P011", "SCHEDULED", at="2026-10-07 13:30", appt="appt_7821",
-                  appt_at="2026-10-15 10:15"),
-        event_row("evt_005", "P004", "OPT_OUT", at="2026-10-14 09:30"),
+        event_row("a", "clicked", "SENT", at="2026-09-28 09:00"),
+        event_row("b", "clicked", "CLICKED", at="2026-09-28 09:05"),
+        event_row("c", "opted-out", "OPT_OUT", at="2026-09-29 12:00"),
+        event_row("d", "booked", "SCHEDULED", at="2026-09-30 08:15", appt="visit-1", appt_at="2026-10-20 11:00"),
     ])
     return intake, vip, events

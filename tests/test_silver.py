@@ -27,24 +27,21 @@ def test_sample_funnel_and_scores(spark):
     u = _universe(spark, intake, vip, events)
     f = reports.eligibility_funnel(u).collect()[0].asDict()
     assert f == {
-        "total_patients": 13, "eligible_patients": 6, "ineligible_no_consent": 1, "ineligible_dnc": 1,
-        "ineligible_bad_phone": 2, "ineligible_opted_out": 2, "ineligible_already_scheduled": 1,
+        "total_patients": 11, "eligible_patients": 4, "ineligible_no_consent": 1, "ineligible_dnc": 1,
+        "ineligible_bad_phone": 2, "ineligible_opted_out": 1, "ineligible_already_scheduled": 1,
     }
     scores = _by_id(silver.priority_scored(u, RUN))
-    expected = {"P001": 67.70, "P012": 115.35, "P005": 108.60, "P002": 82.50, "P008": 45.40, "P003": 40.35,
-                "P004": 48.60, "P006": 60.50, "P007": 93.15, "P009": 67.15, "P010": 88.85, "P011": 94.95,
-                "P013": 73.00}
-    for pid, score in expected.items():
-        assert scores[pid]["weighted_priority_score"] == pytest.approx(score, abs=1e-9), pid
+    # 0.45 risk + 0.20 days (up to 365) + 0.20 conditions (up to 10) + 0.15 no-shows (up to 8)
+    expected = {"escalated": 29.2, "regular": 32.9, "never-seen": 101.8, "clicked": 26.15, "refused": 23.1, "low-tier": 49.25,
+                "bad-phone": 18.0, "no-contact": 34.7, "opted-out": 14.5, "booked": 37.6, "walk-in": 73.0}
+    assert {p: r["weighted_priority_score"] for p, r in scores.items()} == pytest.approx(expected, abs=1e-9)
     queue = reports.ranked_queue(silver.priority_scored(u, RUN)).orderBy("selected_rank").collect()
-    assert [r["patient_id"] for r in queue] == ["P001", "P012", "P005", "P002", "P008", "P003"]
-    assert [r["selected_rank"] for r in queue] == [1, 2, 3, 4, 5, 6]
+    assert [(r["selected_rank"], r["patient_id"]) for r in queue] == [(1, "escalated"), (2, "never-seen"), (3, "regular"), (4, "clicked")]
 
 
-def test_vip_only_patient_is_not_eligible_and_scores_73(spark):
+def test_patient_known_from_a_vip_arrival_only(spark):
     intake, vip, events = sample_feeds(spark)
-    u = _by_id(_universe(spark, intake, vip, events))
-    p = u["P013"]
+    p = _by_id(_universe(spark, intake, vip, events))["walk-in"]
     assert p["risk_tier"] == "VIP" and p["is_vip_arrival"] and p["is_eligible"] is False
     assert p["consent_sms"] is None and p["is_valid_phone"] is False
 
