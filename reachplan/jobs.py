@@ -10,6 +10,7 @@ new state read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from pyspark.sql import types as T
 
 from reachplan.config import RunParams
 from reachplan.plans import dispatch, gold, pipeline, propensity, quality, reports, silver
-from reachplan.session import work_dir
+from reachplan.session import apply_session_conf, state_dir, work_dir
 from reachplan.sources import landing, schemas
-from reachplan.sources.tables import read_layer, read_table, write_layer
+from reachplan.sources.tables import read_layer, read_table, table_path, write_layer
 
 DEFAULT = RunParams()
 # Send-time runs happen later on the run day than planning runs.
@@ -84,8 +85,12 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # Landing -------------------------------------------------------------------
 
 def _land_job(spark: SparkSession, data_dir: str, table: str, name: str) -> DataFrame:
-    landed = landing.land(_t(spark, data_dir, table), table, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    return landing.append_to_bronze(spark, landed, table, f"{work_dir(spark, name)}/bronze/{table}")
+    apply_session_conf(spark)
+    root = state_dir(spark, name)
+    readable, rejected = landing.set_apart(spark.read.parquet(table_path(data_dir, table)), table)
+    rejected.write.mode("append").parquet(f"{root}/rejected/{table}")
+    landed = landing.land(readable, table, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return landing.append_to_bronze(spark, landed, table, f"{root}/landed/{table}")
 
 
 def land_intake_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +152,7 @@ def weekly_campaign_run(spark: SparkSession, data_dir: str, params: RunParams =
         _t(spark, data_dir, "campaign_weeks"), _t(spark, data_dir, "dispatch_ledger"),
         _t(spark, data_dir, "appointment_facts"),
     )
-    result = pipeline.run_week(spark, _feeds(spark, data_dir), state, params, work_dir(spark, "weekly_run"))
+    result = pipeline.run_week(spark, _feeds(spark, data_dir), state, params, state_dir(spark, "weekly_run"))
     return result.tables["fact_campaign_dispatch"]
 
 
@@ -219,9 +224,15 @@ def dispatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dispatch_audit(_t(spark, data_dir, "dispatch_ledger"), _t(spark, data_dir, "campaign_weeks"))
 
 
-def mask_phi_universe(spark: SparkSession, data_dir: str, salt: str = "reachplan-reporting") -> DataFrame:
-    """Masked reporting copy of the universe, written for reporting."""
-    masked = reports.mask_phi(universe(spark, data_dir), salt)
+def mask_phi_universe(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Masked reporting copy of the universe, written for reporting.
+
+    Pseudonyms depend on a secret ``key``, from the caller or the session's
+    ``spark.reachplan.mask.key``. Without one a random key is used and forgotten:
+    such a copy can't be joined to another, and nobody can rebuild its pseudonyms.
+    """
+    key = key or spark.conf.get("spark.reachplan.mask.key", None) or secrets.token_hex(32)
+    masked = reports.mask_phi(universe(spark, data_dir), key)
     path = work_dir(spark, "masked_universe")
     masked.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -88,6 +88,20 @@ def _in_parallel(steps: dict) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
+def landed_so_far(spark: SparkSession, root: str, table: str, run_ts: dt.datetime) -> DataFrame:
+    """Bronze rows of every finished landing up to ``run_ts``, whichever run delivered them.
+
+    An opt-out counts for good, so silver is built from all history and not from
+    one delivery. Landings of later runs are left out when an old run is repeated.
+    """
+    base = f"{root}/bronze/{table}"
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/run=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    runs = [str(f.getPath().getParent()) for f in found]
+    parts = tuple(sorted(p for p in runs if p[-15:] <= f"{run_ts:%Y%m%dT%H%M%S}"))
+    return read_layer(spark, base, schemas.TABLES[table], schemas.EVENT_TIME[table], parts)
+
+
 def run_key(params: RunParams) -> str:
     return f"{params.campaign_id}-w{params.week_num}-{params.run_ts:%Y%m%dT%H%M%S}"
 
@@ -100,7 +114,9 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
     """One campaign week end to end: bronze, silver, gold and outbox, with checks after each layer.
 
     Paths under ``root`` are keyed by the run (campaign, week and run time).
-    A failed blocking check leaves no outbox.
+    Runs that share ``root`` share their landed history: bronze checks look at
+    this run's delivery, silver at everything landed so far. A failed blocking
+    check leaves no outbox.
     """
     key = run_key(params)
     out = RunResult()
@@ -120,11 +136,13 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
     t.update(_in_parallel(landings))
     checks = {"intake": t["patient_intake"], "vip": t["vip_arrivals"], "raw": t["outreach_outcomes_raw"]}
 
+    history = {name: landed_so_far(spark, root, name, params.run_ts) for name in landings}
+
     # Bronze checks and the clean-event rebuild only read bronze: run them together.
     t.update(_in_parallel({
         "dq_bronze": lambda: _summary(spark, dict(checks), ("bronze",), f"{root}/dq/{key}/bronze"),
         "outreach_outcomes": lambda: write_table(
-            silver.silver_outcomes(t["outreach_outcomes_raw"]), f"{root}/silver/outreach_outcomes/{key}",
+            silver.silver_outcomes(history["outreach_outcomes_raw"]), f"{root}/silver/outreach_outcomes/{key}",
             "outreach_outcomes",
         ),
     }))
@@ -133,7 +151,7 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
         """Universe, scores, silver checks, calendar, candidates and the guarded ledger append."""
         out: dict[str, DataFrame] = {}
         out["patient_universe"] = write_once(
-            silver.patient_universe(t["patient_intake"], t["vip_arrivals"], t["outreach_outcomes"],
+            silver.patient_universe(history["patient_intake"], history["vip_arrivals"], t["outreach_outcomes"],
                                     params.as_of, params.rules),
             f"{root}/silver/patient_universe/{key}", schemas.PATIENT_UNIVERSE,
         )
@@ -229,9 +247,9 @@ def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, l
     """Replay the weekly planning job over every calendar week of a campaign, in week order.
 
     Week w runs on its start date at ``run_hour`` and sees only feed rows that
-    had landed by then. The campaign's existing ledger rows dated before the
-    first run are kept; later ones are replanned. Each week's ledger is
-    written before the next week reads it, which also cuts the lineage.
+    had landed by then. Every existing ledger row is kept, so nobody who was
+    texted is planned again and weeks fill up to their caps only. Each week's
+    ledger is written before the next week reads it, which also cuts the lineage.
     """
     rules = rules or CampaignRules()
     weeks = collect_small(
@@ -240,10 +258,7 @@ def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, l
     )
     if not weeks:
         return ledger.select(*schemas.names(schemas.DISPATCH_LEDGER))
-    first_run = dt.datetime.combine(weeks[0]["week_start_date"], dt.time(run_hour))
-    state = ledger.filter(
-        (F.col("campaign_id") != campaign_id) | (F.col("dispatch_ts") < F.lit(first_run).cast("timestamp"))
-    )
+    state = ledger.select(*schemas.names(schemas.DISPATCH_LEDGER))
 
     def scores_for(week_num: int, run_ts: dt.datetime) -> DataFrame:
         clean = silver.silver_outcomes(visible_at(feeds.outcomes, "event_ts", run_ts))

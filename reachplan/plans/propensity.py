@@ -92,8 +92,13 @@ def booking_propensity(clean: DataFrame, scored: DataFrame, horizon_days: int =
                        holdout_share: float = 0.2) -> PropensityResult:
     """Fit on past sends of most patients, measure on held-out patients, score every eligible patient."""
     labelled = label_sends(clean, horizon_days)
+    # A send without a booking says nothing until its horizon has passed.
+    end = clean.agg(F.max("event_ts")).first()[0]
+    known = F.col("sent_ts") <= F.lit(end) - F.expr(f"INTERVAL {horizon_days} DAYS")
     history = labelled.groupBy("patient_id").agg(
         F.count(F.lit(1)).cast("double").alias("n_sends"),
+        F.count(F.when(known, 1)).cast("double").alias("n_known"),
+        F.count(F.when(known & F.col("booked"), 1)).cast("double").alias("n_known_booked"),
         F.count(F.when(F.col("booked"), 1)).cast("double").alias("n_booked"),
     )
     # One row per patient with features and send history, written once to the
@@ -102,8 +107,8 @@ def booking_propensity(clean: DataFrame, scored: DataFrame, horizon_days: int =
     checkpoint_root(scored.sparkSession)
     patients = patient_features(scored).join(history, ["patient_id"], "left").checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    data = patients.filter(F.col("n_sends") > 0).select(
-        "patient_id", F.col("n_booked").alias("pos"), (F.col("n_sends") - F.col("n_booked")).alias("neg"), *FEATURES
+    data = patients.filter(F.col("n_known") > 0).select(
+        "patient_id", F.col("n_known_booked").alias("pos"), (F.col("n_known") - F.col("n_known_booked")).alias("neg"), *FEATURES
     )
     data = assembler.transform(data)
     train = data.filter(~_holdout("patient_id", holdout_share))

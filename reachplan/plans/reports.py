@@ -303,12 +303,12 @@ def mask_phi(universe: DataFrame, salt: str) -> DataFrame:
     )
 
 
-def approx_patients_reached(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct patients sent a message per campaign and day (HyperLogLog++)."""
+def approx_patients_reached(clean: DataFrame) -> DataFrame:
+    """Approximate distinct patients sent a message per campaign and day (a sketch of 4,096 registers, about 2% off)."""
     return (
         clean.filter(F.col("event_type") == SENT)
         .groupBy("campaign_id", utc_date("event_ts").alias("event_date"))
-        .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", 12)).cast("double").alias("approx_patients"))
     )
 
 
@@ -327,8 +327,8 @@ def suppression_audit(ledger: DataFrame) -> DataFrame:
 
     ``suppressed_rows``, ``failed_rows`` and ``displaced_rows`` count ledger rows
     by status; ``reserved_rows`` counts planned and sent rows; ``backfilled_rows``
-    counts reserved rows ranked after the week's first suppressed rank, i.e. the
-    rows that can have replaced a suppression. One row per campaign week present
+    counts reserved rows that a later run than the week's first added after the
+    first suppressed rank, i.e. the rows that can have replaced a suppression. One row per campaign week present
     in the ledger; computed from one aggregation plus a join of two per-week tables.
     """
     status = F.col("send_status")
@@ -338,13 +338,16 @@ def suppression_audit(ledger: DataFrame) -> DataFrame:
         _count_if(status == "DISPLACED").alias("displaced_rows"),
         _count_if(_reserved()).alias("reserved_rows"),
         F.min(F.when(status == "SUPPRESSED", F.col("selected_rank"))).alias("_first_suppressed"),
+        F.min("dispatch_ts").alias("_first_run"),
     )
-    first = bounded_broadcast(per_week.select(*CALENDAR_KEYS, "_first_suppressed"))
+    first = bounded_broadcast(per_week.select(*CALENDAR_KEYS, "_first_suppressed", "_first_run"))
     refilled = (
         ledger.filter(_reserved())
         .join(first, CALENDAR_KEYS)
         .groupBy(*CALENDAR_KEYS)
-        .agg(_count_if(F.col("selected_rank") > F.col("_first_suppressed")).alias("backfilled_rows"))
+        .agg(_count_if(
+            (F.col("selected_rank") > F.col("_first_suppressed")) & (F.col("dispatch_ts") > F.col("_first_run"))
+        ).alias("backfilled_rows"))
     )
     return per_week.join(refilled, CALENDAR_KEYS, "left").select(
         *CALENDAR_KEYS,
@@ -357,7 +360,7 @@ def suppression_audit(ledger: DataFrame) -> DataFrame:
 
 
 def patient_contact_history(clean: DataFrame, as_of) -> DataFrame:
-    """Per patient with clean events: message counts, first and last send, and the latest outcome.
+    """Per patient with clean events up to the day ``as_of``: message counts, first and last send, latest outcome.
 
     Feeds a contact-frequency guard ("no second text within N days") and the
     call centre's view of each patient. One aggregation per patient with
@@ -366,7 +369,7 @@ def patient_contact_history(clean: DataFrame, as_of) -> DataFrame:
     """
     t = F.col("event_type")
     sent_ts = F.when(t == SENT, F.col("event_ts"))
-    return clean.groupBy("patient_id").agg(
+    return clean.filter(F.to_date("event_ts") <= F.lit(as_of)).groupBy("patient_id").agg(
         _count_if(t == SENT).alias("sends"),
         _count_if(t == "DELIVERED").alias("delivered"),
         _count_if(t.isin("FAILED", "UNDELIVERABLE")).alias("failed"),

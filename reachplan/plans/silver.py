@@ -183,7 +183,8 @@ def patient_universe(intake: DataFrame, vip: DataFrame, clean: DataFrame, as_of:
         no_flag.alias("opt"),
         no_flag.alias("sch"),
     )
-    f = clean.select(
+    # Only these two types set a flag; the others, most of the table, needn't be grouped.
+    f = clean.filter(F.col("event_type").isin(OPT_OUT, SCHEDULED)).select(
         "patient_id",
         no_intake.alias("i"),
         no_vip.alias("v"),

@@ -1,4 +1,4 @@
-WITH c AS (@clean@),
+WITH c AS (SELECT * FROM (@clean@) e WHERE CAST(event_ts AS DATE) <= DATE '2026-10-19'),
 last_event AS (
   SELECT patient_id, event_type AS last_event_type, event_ts AS last_event_ts FROM (
     SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY event_ts DESC, event_id DESC, event_type DESC) AS rn

@@ -4,7 +4,8 @@ WITH wk AS (
          count(*) FILTER (WHERE send_status = 'SUPPRESSED') AS suppressed_rows,
          count(*) FILTER (WHERE send_status = 'FAILED') AS failed_rows,
          count(*) FILTER (WHERE send_status = 'DISPLACED') AS displaced_rows,
-         min(selected_rank) FILTER (WHERE send_status = 'SUPPRESSED') AS first_suppressed
+         min(selected_rank) FILTER (WHERE send_status = 'SUPPRESSED') AS first_suppressed,
+         min(dispatch_ts) AS first_run
   FROM dispatch_ledger GROUP BY campaign_id, week_num
 )
 SELECT w.campaign_id, w.week_num,
@@ -14,6 +15,7 @@ SELECT w.campaign_id, w.week_num,
        CAST(w.displaced_rows AS BIGINT) AS displaced_rows,
        CAST((SELECT count(*) FROM dispatch_ledger d
              WHERE d.campaign_id IS NOT DISTINCT FROM w.campaign_id AND d.week_num IS NOT DISTINCT FROM w.week_num
-               AND d.send_status IN ('PLANNED', 'SENT') AND d.selected_rank > w.first_suppressed) AS BIGINT)
+               AND d.send_status IN ('PLANNED', 'SENT') AND d.selected_rank > w.first_suppressed
+               AND d.dispatch_ts > w.first_run) AS BIGINT)
          AS backfilled_rows
 FROM wk w

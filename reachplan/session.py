@@ -53,12 +53,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
             root = tempfile.mkdtemp(prefix="reachplan-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root
 
 
+def state_dir(spark: SparkSession, name: str) -> str:
+    """Folder whose tables outlive a job.
+
+    ``spark.reachplan.state.dir`` names it, on storage that all machines share;
+    without that setting each job starts from nothing in a fresh folder.
+    """
+    root = spark.conf.get("spark.reachplan.state.dir", None)
+    return root.rstrip("/") if root else work_dir(spark, name)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/reachplan/{name}-{uuid.uuid4().hex[:12]}"

@@ -66,9 +66,10 @@ def write_layer(df: DataFrame, path: str, mode: str = "append", partition_ts: st
     writer.parquet(path)
 
 
-def read_layer(spark: SparkSession, path: str, schema: T.StructType, partition_ts: str | None = None) -> DataFrame:
-    """Read a table written by ``write_layer`` back under its declared columns."""
+def read_layer(spark: SparkSession, path: str, schema: T.StructType, partition_ts: str | None = None,
+               parts: tuple[str, ...] = ()) -> DataFrame:
+    """Read a table written by ``write_layer`` back under its declared columns; ``parts`` names folders of it."""
     full = schema
     if partition_ts:
         full = T.StructType(schema.fields + [T.StructField(partition_column(partition_ts), T.DateType(), True)])
-    return spark.read.schema(full).option("basePath", path).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(full).option("basePath", path).parquet(*(parts or (path,))).select(*schema.fieldNames())

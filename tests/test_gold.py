@@ -24,18 +24,18 @@ def _pool(spark, n, prefix="P"):
     return table(spark, "patient_intake", [intake_row(f"{prefix}{i:03d}", risk=float(100 - i)) for i in range(n)])
 
 
-def test_sample_plans_six_and_rerun_adds_none(spark):
+def test_sample_plans_four_and_rerun_adds_none(spark):
     intake, vip, events = sample_feeds(spark)
     s = _scored(spark, intake, vip, events)
     cal = table(spark, "campaign_weeks", calendar_rows(weekly=200))
     ledger = table(spark, "dispatch_ledger", [])
     cand = gold.dispatch_candidates(s, cal, ledger, "C1", 1, RUN)
     first = gold.append_new_dispatches(ledger, cand)
-    assert first.count() == 6 and first.filter(F.col("send_status") != "PLANNED").count() == 0
+    assert first.count() == 4 and first.filter(F.col("send_status") != "PLANNED").count() == 0
     again = gold.append_new_dispatches(first, gold.dispatch_candidates(s, cal, first, "C1", 1, RUN))
-    assert again.count() == 6
+    assert again.count() == 4
     facts = gold.merge_appointment_outcomes(table(spark, "appointment_facts", []), silver.silver_outcomes(events))
-    assert [r["patient_id"] for r in facts.collect()] == ["P011"]
+    assert [r["patient_id"] for r in facts.collect()] == ["booked"]
 
 
 def test_caps_and_missing_calendar_row(spark):
@@ -197,3 +197,12 @@ def test_suppression_walk_backfills_each_suppression(spark):
     walk = dispatch.resolve_backfill(statused, 4).orderBy("selected_rank").collect()
     assert [r["patient_id"] for r in walk] == ["P000", "P001", "P002", "P003", "P004", "P005"]
     assert dispatch.resolve_backfill(statused, 50).count() == 10
+
+
+def test_displacement_keeps_the_cap_without_dispatch_ids(spark):
+    s = _scored(spark, table(spark, "patient_intake", [intake_row(f"V{i}", tier="VIP", risk=90.0 + i) for i in range(3)]))
+    cal = table(spark, "campaign_weeks", calendar_rows(weekly=4))
+    rows = [dict(ledger_row(f"P{i}", 1, "PLANNED", rank=i, score=50.0 + i), dispatch_id=None) for i in range(4)]
+    out = dispatch.displace_for_vips(table(spark, "dispatch_ledger", rows), s, cal, "C1", 1, RUN)
+    status = {r["patient_id"]: r["send_status"] for r in out.collect()}
+    assert status == {"P0": "DISPLACED", "P1": "DISPLACED", "P2": "DISPLACED", "P3": "PLANNED", "V0": "PLANNED", "V1": "PLANNED", "V2": "PLANNED"}

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from builders import calendar_rows, intake_row, sample_feeds, table
+from builders import calendar_rows, event_row, intake_row, sample_feeds, table
 from reachplan.config import RunParams
 from reachplan.plans import pipeline, quality
 
@@ -30,8 +30,8 @@ def test_run_is_restart_safe_and_rerun_adds_nothing(spark, scratch):
     feeds = pipeline.Feeds(intake, vip, events)
     first = pipeline.run_week(spark, feeds, _state(spark), PARAMS, scratch)
     ledger = first.tables["fact_campaign_dispatch"]
-    assert ledger.filter(F.col("send_status") == "PLANNED").count() == 6
-    assert first.tables["outbox"].count() == 6 and not first.blocked_by
+    assert ledger.filter(F.col("send_status") == "PLANNED").count() == 4
+    assert first.tables["outbox"].count() == 4 and not first.blocked_by
     restarted = pipeline.run_week(spark, feeds, _state(spark), PARAMS, scratch)
     assert _rows(restarted.tables["fact_campaign_dispatch"]) == _rows(ledger)
     assert _rows(restarted.tables["outbox"]) == _rows(first.tables["outbox"])
@@ -48,4 +48,21 @@ def test_blocking_check_failure_leaves_no_outbox(spark, scratch, monkeypatch):
     result = pipeline.run_week(spark, pipeline.Feeds(intake, vip, events), _state(spark), PARAMS, scratch)
     assert result.blocked_by == ["dq_intake_missing_keys"]
     assert "outbox" not in result.tables
-    assert result.tables["fact_campaign_dispatch"].count() == 7
+    assert result.tables["fact_campaign_dispatch"].count() == 5
+
+
+def test_an_opt_out_from_an_earlier_delivery_counts(spark, scratch):
+    first = pipeline.Feeds(
+        table(spark, "patient_intake", [intake_row("A"), intake_row("B")]), table(spark, "vip_arrivals", []),
+        table(spark, "outreach_outcomes_raw", [event_row("e", "A", "OPT_OUT", at="2026-10-04 10:00")]),
+    )
+    week1 = pipeline.run_week(spark, first, _state(spark), PARAMS, scratch)
+    assert [r["patient_id"] for r in week1.tables["outbox"].collect()] == ["B"]
+    second = pipeline.Feeds(
+        table(spark, "patient_intake", [intake_row("A", at="2026-10-11 08:00"), intake_row("C", at="2026-10-11 08:00")]),
+        table(spark, "vip_arrivals", []), table(spark, "outreach_outcomes_raw", []),
+    )
+    later = RunParams(campaign_id="C1", week_num=2, as_of=dt.date(2026, 10, 12), run_ts=dt.datetime(2026, 10, 12, 8))
+    week2 = pipeline.run_week(spark, second, _state(spark, week1.tables["fact_campaign_dispatch"]), later, scratch)
+    assert [r["patient_id"] for r in week2.tables["outbox"].collect()] == ["C"]
+    assert week2.tables["patient_intake"].count() == 2 and week2.tables["patient_universe"].count() == 3

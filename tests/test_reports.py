@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from builders import event_row, intake_row, table
+from builders import event_row, intake_row, ledger_row, table
 from reachplan import jobs
 from reachplan.plans import propensity, reports, silver
 
@@ -109,3 +109,23 @@ def test_booking_labels_use_the_horizon_exactly(spark):
     clean = silver.silver_outcomes(table(spark, "outreach_outcomes_raw", events))
     got = {r["patient_id"]: r["booked"] for r in propensity.label_sends(clean, 14).collect()}
     assert got == {"A": True, "B": False, "C": False}
+
+
+def test_contact_history_ends_on_the_given_day(spark):
+    events = [event_row("a", "A", "SENT", at="2026-10-10 10:00"), event_row("b", "A", "SENT", at="2026-10-21 10:00")]
+    clean = silver.silver_outcomes(table(spark, "outreach_outcomes_raw", events))
+    (row,) = reports.patient_contact_history(clean, dt.date(2026, 10, 19)).collect()
+    assert (row["sends"], row["days_since_last_send"]) == (1, 9)
+
+
+def test_only_later_rows_refill_a_suppression(spark):
+    rows = [ledger_row(f"P{i}", 1, "SUPPRESSED" if i == 0 else "PLANNED", rank=i + 1) for i in range(5)]
+    audit = lambda some: reports.suppression_audit(table(spark, "dispatch_ledger", some)).first()["backfilled_rows"]
+    assert audit(rows) == 0
+    assert audit([*rows, ledger_row("Q", 1, "PLANNED", rank=6, at="2026-10-05 12:00")]) == 1
+
+
+def test_pseudonyms_depend_on_the_key(spark):
+    u = silver.patient_universe(table(spark, "patient_intake", [intake_row("A")]), table(spark, "vip_arrivals", []),
+                                silver.silver_outcomes(table(spark, "outreach_outcomes_raw", [])), AS_OF)
+    assert reports.mask_phi(u, "one").first()["patient_key"] != reports.mask_phi(u, "two").first()["patient_key"]
