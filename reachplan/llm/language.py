@@ -25,6 +25,10 @@ WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Added to each piece's count, and the probability of a character outside the vocabulary.
 SMOOTHING, UNKNOWN = 0.1, 1e-7
+#: Up to this length a word's probability can't become too small for a double.
+SHORT = 30
+#: Words whose scores a task remembers.
+REMEMBERED = 500_000
 
 
 @dataclass
@@ -36,6 +40,35 @@ class LanguageModel:
 
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
+        self.number = {piece: k for k, piece in enumerate(self.pieces)}
+        unknown = [(UNKNOWN,) * len(self.languages)]
+        self.shares = np.array([*self.pieces.values(), *unknown]).reshape(len(self.pieces) + 1, len(self.languages))
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """``word`` of many words at once: all of them advance by one character in each step."""
+        out = np.empty((len(words), len(self.languages)))
+        short = [k for k, w in enumerate(words) if len(w) <= SHORT]
+        get, longest, unknown = self.number.get, self.longest, len(self.pieces)
+        steps: list[tuple[list[int], list[int], list[int]]] = [([], [], []) for _ in range(SHORT + 2)]
+        for row, k in enumerate(short):
+            text = "▁" + words[k]
+            for end in range(1, len(text) + 1):
+                rows, starts, pieces = steps[end]
+                for start in range(max(0, end - longest), end):
+                    piece = get(text[start:end])
+                    if piece is not None or start == end - 1:
+                        rows.append(row)
+                        starts.append(start)
+                        pieces.append(unknown if piece is None else piece)
+        forward = np.zeros((SHORT + 2, len(short), len(self.languages)))
+        forward[0] = 1
+        for end, (rows, starts, pieces) in enumerate(steps):
+            np.add.at(forward[end], rows, forward[starts, rows] * self.shares[pieces]) if rows else None
+        ends = np.array([len(words[k]) + 1 for k in short], np.int64)
+        out[short] = np.log(forward[ends, np.arange(len(short))])
+        for k in set(range(len(words))).difference(short):
+            out[k] = self.word(words[k])
+        return out
 
     def word(self, word: str) -> tuple[float, ...]:
         """Log probability of a word in each language, summed over all segmentations."""
@@ -101,27 +134,33 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table: list[tuple[float, ...]] = []
+        places: dict[str, int] = {}
+        table = np.empty((0, len(model.languages)))
+
+        def look_up(lists: list[list[str]]) -> None:
+            """Make sure that ``table`` has a row for every word of these texts."""
+            nonlocal table
+            words = set().union(*lists)
+            if len(places) + len(words.difference(places)) > len(table):
+                places.clear()
+                table = np.empty((max(REMEMBERED, len(words)), len(model.languages)))
+            new = sorted(words.difference(places))
+            table[len(places):len(places) + len(new)] = model.words(new)
+            places.update(zip(new, range(len(places), len(places) + len(new))))
 
-        def number(word: str) -> int:
-            table.append(model.word(word))
-            return len(table) - 1
-
-        places = Memo(number)
         for batch in batches:
             langs, scores = [], []
-            for text in batch.column(1):
-                words = WORD.findall((text.as_py() or "").lower()) if model.languages else ()
-                lang, score = UNDETERMINED, 0.0
-                if words:
-                    at = list(map(places.__getitem__, words))
-                    likely = np.array([table[k] for k in at]).sum(0)
-                    best = int(likely.argmax())
-                    lang, score = model.languages[best], float(1 / np.exp(likely - likely[best]).sum())
-                    if len(table) > len(places):  # words that were not remembered
-                        del table[len(places):]
-                langs.append(lang)
-                scores.append(score)
+            for k in range(0, batch.num_rows, 256):
+                lists = [WORD.findall((t.as_py() or "").lower()) if model.languages else [] for t in batch.column(1).slice(k, 256)]
+                look_up(lists)
+                for words in lists:
+                    lang, score = UNDETERMINED, 0.0
+                    if words:
+                        likely = table[np.fromiter(map(places.__getitem__, words), np.int64, len(words))].sum(0)
+                        best = int(likely.argmax())
+                        lang, score = model.languages[best], float(1 / np.exp(likely - likely[best]).sum())
+                    langs.append(lang)
+                    scores.append(score)
             yield pa.record_batch([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -28,6 +28,8 @@ def test_forward_pass_sums_all_segmentations():
         if all(p in pieces for p in parts):
             total = [t + math.prod(pieces[p][k] for p in parts) for k, t in enumerate(total)]
     assert np.allclose(model.word("abab"), np.log(total))
+    some = ["abab", "a", "bzb", "ab" * 40, "ba"]
+    assert np.allclose(model.words(some), [model.word(w) for w in some])
     assert np.isfinite(model.word("abz" * 40_000)).all()
 
 
