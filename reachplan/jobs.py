@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachplan.config import RunParams
-from reachplan.plans import dispatch, gold, pipeline, propensity, quality, reports, silver
+from reachplan.plans import dispatch, gate, gold, history, pipeline, propensity, quality, reports, silver
 from reachplan.session import apply_session_conf, state_dir, work_dir
 from reachplan.sources import landing, schemas
+from reachplan.sources.messages import parse_intake_messages
 from reachplan.sources.tables import read_layer, read_table, table_path, write_layer
 
 DEFAULT = RunParams()
@@ -328,8 +329,10 @@ def merge_send_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_with_high_floor(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """The week's batch with a guaranteed share of HIGH-tier slots."""
+    # Several selections read the scores, so they are written first.
+    scores = pipeline.write_once(scored(spark, data_dir, params), work_dir(spark, "scored"), schemas.PATIENT_PRIORITY_SCORED)
     return dispatch.select_with_high_floor(
-        scored(spark, data_dir, params), _t(spark, data_dir, "campaign_weeks"),
+        scores, _t(spark, data_dir, "campaign_weeks"),
         _t(spark, data_dir, "dispatch_ledger"), params.campaign_id, params.week_num,
     )
 
@@ -350,12 +353,17 @@ def reconcile_late_outcomes(spark: SparkSession, data_dir: str,
 # Quality ---------------------------------------------------------------------
 
 def _checks_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    u = universe(spark, data_dir)
+    """The tables the checks read; silver is written once, since a dozen checks read it."""
+    clean = silver_outreach_outcomes(spark, data_dir)
+    u = silver.patient_universe(
+        _t(spark, data_dir, "patient_intake"), _t(spark, data_dir, "vip_arrivals"), clean, DEFAULT.as_of, DEFAULT.rules
+    )
+    u = pipeline.write_once(u, work_dir(spark, "universe"), schemas.PATIENT_UNIVERSE)
     return {
         "intake": _t(spark, data_dir, "patient_intake"),
         "vip": _t(spark, data_dir, "vip_arrivals"),
         "raw": _t(spark, data_dir, "outreach_outcomes_raw"),
-        "clean": clean_events(spark, data_dir),
+        "clean": clean,
         "universe": u,
         "scored": silver.priority_scored(u, DEFAULT.run_ts, DEFAULT.rules),
         "ledger": _t(spark, data_dir, "dispatch_ledger"),
@@ -496,3 +504,45 @@ def suppression_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_contact_history(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Per patient: message counts, first and last send, latest outcome and days since the last send."""
     return reports.patient_contact_history(clean_events(spark, data_dir), params.as_of)
+
+
+def presend_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned messages, released to the outbox or held with the checks they fail; written apart."""
+    gated = gate.presend_gate(_t(spark, data_dir, "dispatch_ledger"), _t(spark, data_dir, "campaign_weeks"))
+    root = work_dir(spark, "presend_gate")
+    gated.write.partitionBy("released").parquet(root)
+    return spark.read.schema(gated.schema).parquet(root).select(*gated.columns)
+
+
+def patient_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a patient's tier, consent, do-not-contact flag and phone stayed the same."""
+    periods = history.patient_record_history(_t(spark, data_dir, "patient_intake"))
+    return pipeline.write_once(periods, work_dir(spark, "record_history"), periods.schema)
+
+
+def contact_compliance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts sent although the record at that moment or an earlier opt-out forbade it."""
+    return history.contact_compliance_audit(_t(spark, data_dir, "patient_intake"), clean_events(spark, data_dir))
+
+
+def response_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies, clicks, bookings and opt-outs with the text before each."""
+    return history.response_attribution(clean_events(spark, data_dir))
+
+
+def land_intake_messages(messages: DataFrame, root: str, landed_at: dt.datetime) -> DataFrame:
+    """Append accepted JSON messages to bronze under ``root`` and write the others with text and reason.
+
+    Returns every message of this delivery as a typed row with its ``reject_reason``.
+    """
+    spark = messages.sparkSession
+    parsed = parse_intake_messages(messages)
+    delivery = f"{work_dir(spark, 'intake_messages')}/parsed"
+    parsed.write.parquet(delivery)
+    parsed = spark.read.schema(parsed.schema).parquet(delivery)
+    accepted = landing.land(parsed.where("reject_reason IS NULL"), "patient_intake", landed_at)
+    landing.append_to_bronze(spark, accepted, "patient_intake", f"{root}/landed/patient_intake")
+    parsed.where("reject_reason IS NOT NULL").select("raw_record", "reject_reason").write.mode("append").parquet(
+        f"{root}/rejected/intake_messages"
+    )
+    return parsed.drop("raw_record")

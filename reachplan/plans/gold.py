@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachplan.config import (
@@ -167,6 +167,19 @@ def merge_appointment_outcomes(target: DataFrame, clean: DataFrame) -> DataFrame
     return upsert(target, appointment_events(clean), ["outcome_id"])
 
 
+def message_payload() -> Column:
+    """The request to the sender as JSON, for a ledger row."""
+    return F.to_json(
+        F.struct(
+            F.col("campaign_id"),
+            F.col("patient_id"),
+            F.lit("sms").alias("channel"),
+            F.lit("reminder").alias("message_type"),
+        ),
+        {"ignoreNullFields": "false"},
+    )
+
+
 def build_outbox(ledger: DataFrame, campaign_id: str, week_num: int) -> DataFrame:
     """Outbound SMS requests for the week's planned rows, keyed by dispatch id.
 
@@ -179,17 +192,8 @@ def build_outbox(ledger: DataFrame, campaign_id: str, week_num: int) -> DataFram
         & (F.col("week_num") == week_num)
         & (F.col("send_status") == PLANNED)
     )
-    payload = F.to_json(
-        F.struct(
-            F.col("campaign_id"),
-            F.col("patient_id"),
-            F.lit("sms").alias("channel"),
-            F.lit("reminder").alias("message_type"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
     return (
-        planned.select("dispatch_id", "campaign_id", "week_num", "patient_id", payload.alias("payload"))
+        planned.select("dispatch_id", "campaign_id", "week_num", "patient_id", message_payload().alias("payload"))
         .dropDuplicates(["dispatch_id", "patient_id"])
     )
 

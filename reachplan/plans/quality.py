@@ -174,19 +174,25 @@ def dq_sent_not_eligible(ledger: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def dq_dispatch_missing_keys(ledger: DataFrame) -> DataFrame:
-    """Ledger rows missing campaign, week, patient or dispatch id."""
-    missing = (
+def missing_dispatch_keys() -> F.Column:
+    return (
         F.col("campaign_id").isNull() | F.col("week_num").isNull()
         | F.col("patient_id").isNull() | F.col("dispatch_id").isNull()
     )
-    return violating_rows(ledger, missing, ["campaign_id", "week_num", "patient_id", "dispatch_id"])
+
+
+def bad_dispatch_tier() -> F.Column:
+    return _reserved() & ~F.coalesce(F.col("risk_tier"), F.lit("")).isin("VIP", "HIGH")
+
+
+def dq_dispatch_missing_keys(ledger: DataFrame) -> DataFrame:
+    """Ledger rows missing campaign, week, patient or dispatch id."""
+    return violating_rows(ledger, missing_dispatch_keys(), ["campaign_id", "week_num", "patient_id", "dispatch_id"])
 
 
 def dq_dispatch_bad_tier(ledger: DataFrame) -> DataFrame:
     """Planned or sent rows whose tier is missing or not exactly VIP or HIGH."""
-    bad = _reserved() & ~F.coalesce(F.col("risk_tier"), F.lit("")).isin("VIP", "HIGH")
-    return violating_rows(ledger, bad, ["campaign_id", "week_num", "patient_id", "risk_tier", "send_status"])
+    return violating_rows(ledger, bad_dispatch_tier(), ["campaign_id", "week_num", "patient_id", "risk_tier", "send_status"])
 
 
 def dq_missing_backfill(ledger: DataFrame, calendar: DataFrame) -> DataFrame:
