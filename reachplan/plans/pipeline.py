@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachplan.config import CampaignRules, RunParams
-from reachplan.plans import dispatch, gold, quality, silver
-from reachplan.operators.relational import collect_small
+from reachplan.plans import dispatch, gate, gold, quality, silver
 from reachplan.sources import schemas
 from reachplan.sources.landing import land
 from reachplan.sources.tables import read_layer, write_layer
@@ -116,7 +115,8 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
     Paths under ``root`` are keyed by the run (campaign, week and run time).
     Runs that share ``root`` share their landed history: bronze checks look at
     this run's delivery, silver at everything landed so far. A failed blocking
-    check leaves no outbox.
+    check leaves no outbox; planned messages that fail a gold check are held back
+    from it and written apart.
     """
     key = run_key(params)
     out = RunResult()
@@ -201,10 +201,19 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
     ]
     out.blocked_by = sorted(failed)
     if not failed:
-        outbox = gold.build_outbox(t["fact_campaign_dispatch"], params.campaign_id, params.week_num)
+        # Every gold check looks at one campaign, so the gate needs no other rows.
+        own = F.col("campaign_id") == params.campaign_id
+        gated = gate.presend_gate(t["fact_campaign_dispatch"].filter(own), t["dim_campaign_week"].filter(own))
+        gated = gated.filter(F.col("week_num") == params.week_num)
         path = f"{root}/gold/outbox/{key}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            outbox.write.mode("overwrite").parquet(path)
+        sides = {
+            path: gated.filter("released").drop("failed_checks", "released"),
+            f"{root}/gold/held/{key}": gated.filter("NOT released").drop("released", "payload"),
+        }
+        for side, rows in sides.items():
+            if not path_exists(spark, f"{side}/_SUCCESS"):
+                rows.write.mode("overwrite").parquet(side)
+        t["held"] = spark.read.parquet(f"{root}/gold/held/{key}")
         t["outbox"] = spark.read.parquet(path)
     return out
 
@@ -252,10 +261,8 @@ def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, l
     ledger is written before the next week reads it, which also cuts the lineage.
     """
     rules = rules or CampaignRules()
-    weeks = collect_small(
-        calendar.filter(F.col("campaign_id") == campaign_id).select("week_num", "week_start_date").orderBy("week_num"),
-        dispatch.MAX_CALENDAR_WEEKS,
-    )
+    own = calendar.filter(F.col("campaign_id") == campaign_id)
+    weeks = own.select("week_num", "week_start_date").orderBy("week_num").collect()
     if not weeks:
         return ledger.select(*schemas.names(schemas.DISPATCH_LEDGER))
     state = ledger.select(*schemas.names(schemas.DISPATCH_LEDGER))

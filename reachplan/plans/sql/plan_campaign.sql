@@ -6,23 +6,23 @@ WITH RECURSIVE wk AS (
 cal AS (
   SELECT c.week_num, c.weekly_target_count, c.cumulative_target_count,
          coalesce((SELECT sum(reserved) FROM wk WHERE wk.week_num = c.week_num), 0) AS reserved_w,
-         coalesce((SELECT sum(reserved) FROM wk WHERE wk.week_num <= c.week_num), 0) AS reserved_upto,
+         coalesce((SELECT sum(reserved) FROM wk), 0) AS reserved_all,
          row_number() OVER (ORDER BY c.week_num) AS idx
   FROM campaign_weeks c WHERE c.campaign_id = 'FALL26_SMS_REMIND'
 ),
 fold(idx, week_num, take, planned_after) AS (
   SELECT idx, week_num,
          CAST(least(greatest(weekly_target_count - reserved_w, 0),
-                    greatest(cumulative_target_count - reserved_upto, 0)) AS BIGINT),
+                    greatest(cumulative_target_count - reserved_all, 0)) AS BIGINT),
          CAST(least(greatest(weekly_target_count - reserved_w, 0),
-                    greatest(cumulative_target_count - reserved_upto, 0)) AS BIGINT)
+                    greatest(cumulative_target_count - reserved_all, 0)) AS BIGINT)
   FROM cal WHERE idx = 1
   UNION ALL
   SELECT c.idx, c.week_num,
          CAST(least(greatest(c.weekly_target_count - c.reserved_w, 0),
-                    greatest(c.cumulative_target_count - c.reserved_upto - f.planned_after, 0)) AS BIGINT),
+                    greatest(c.cumulative_target_count - c.reserved_all - f.planned_after, 0)) AS BIGINT),
          CAST(f.planned_after + least(greatest(c.weekly_target_count - c.reserved_w, 0),
-                    greatest(c.cumulative_target_count - c.reserved_upto - f.planned_after, 0)) AS BIGINT)
+                    greatest(c.cumulative_target_count - c.reserved_all - f.planned_after, 0)) AS BIGINT)
   FROM fold f JOIN cal c ON c.idx = f.idx + 1
 ),
 pool AS (

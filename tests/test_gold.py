@@ -145,7 +145,8 @@ def test_plan_campaign_keeps_caps_and_plans_nobody_twice(spark):
     per_week = {}
     for r in rows:
         per_week[r["week_num"]] = per_week.get(r["week_num"], 0) + 1
-    assert per_week == {1: 5, 2: 5, 3: 6, 4: 6, 5: 6}
+    # Both sends count against the first week's cumulative cap of six.
+    assert per_week == {1: 4, 2: 5, 3: 6, 4: 6, 5: 6}
     assert len({r["patient_id"] for r in rows}) == len(rows)
     assert "P000" not in {r["patient_id"] for r in rows}
     w1 = sorted((r["selected_rank"], r["patient_id"]) for r in rows if r["week_num"] == 1)
@@ -206,3 +207,9 @@ def test_displacement_keeps_the_cap_without_dispatch_ids(spark):
     out = dispatch.displace_for_vips(table(spark, "dispatch_ledger", rows), s, cal, "C1", 1, RUN)
     status = {r["patient_id"]: r["send_status"] for r in out.collect()}
     assert status == {"P0": "DISPLACED", "P1": "DISPLACED", "P2": "DISPLACED", "P3": "PLANNED", "V0": "PLANNED", "V1": "PLANNED", "V2": "PLANNED"}
+
+
+def test_reservations_of_later_weeks_use_up_the_cumulative_cap(spark):
+    calendar = table(spark, "campaign_weeks", calendar_rows(weeks=3, weekly=2))
+    ledger = table(spark, "dispatch_ledger", [ledger_row("A", 3, "SENT"), ledger_row("B", 8, "PLANNED")])
+    assert dispatch.plan_limits(calendar, ledger, "C1") == [(1, 0), (2, 2), (3, 1)]

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from builders import calendar_rows, event_row, intake_row, sample_feeds, table
+from builders import calendar_rows, event_row, intake_row, ledger_row, sample_feeds, table
 from reachplan.config import RunParams
 from reachplan.plans import pipeline, quality
 
@@ -66,3 +66,12 @@ def test_an_opt_out_from_an_earlier_delivery_counts(spark, scratch):
     week2 = pipeline.run_week(spark, second, _state(spark, week1.tables["fact_campaign_dispatch"]), later, scratch)
     assert [r["patient_id"] for r in week2.tables["outbox"].collect()] == ["C"]
     assert week2.tables["patient_intake"].count() == 2 and week2.tables["patient_universe"].count() == 3
+
+
+def test_a_week_over_its_cap_sends_nothing(spark, scratch):
+    ledger = table(spark, "dispatch_ledger", [ledger_row(f"P{k}", 1, "PLANNED") for k in range(3)])
+    state = _state(spark, ledger)
+    state.calendar = table(spark, "campaign_weeks", calendar_rows(weekly=2))
+    result = pipeline.run_week(spark, pipeline.Feeds(*sample_feeds(spark)), state, PARAMS, scratch)
+    assert not result.blocked_by and result.tables["outbox"].count() == 0
+    assert {tuple(r.failed_checks) for r in result.tables["held"].collect()} == {("dq_weekly_cap", "dq_cumulative_cap")}
