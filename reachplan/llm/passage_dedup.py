@@ -9,8 +9,9 @@ doesn't make their other words look alike.
 Each paragraph gets the smallest of its five-word shingle hashes under several
 functions. Two of them are bands of one row: paragraphs with Jaccard similarity
 ``s`` share one with probability 1 - (1 - s)^2, 96% at 0.8, and a passage has
-several paragraphs. A sketch of four bits of each drops unlikely pairs before
-the exact Jaccard similarity is checked on the shingles themselves.
+several paragraphs. Set sizes and a sketch of four bits of each minimum drop
+unlikely pairs before the exact Jaccard similarity is checked on the shingles
+themselves.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ from reachplan.llm.phrase_index import words_of
 SHINGLE_WORDS = 5
 #: Neighbours on either side that a paragraph's first word must beat; paragraphs have more words than this.
 RADIUS = 8
-SKETCH = 16
-#: Of the sketch's parts, so many may differ in candidates; three do on average at similarity 0.8.
-MOST_DIFFERENT = 5
+#: Functions whose minima make the sketch, sixteen to a number.
+SKETCH = 32
+#: Of the sketch's parts, so many may differ in candidates; six do on average at similarity 0.8.
+MOST_DIFFERENT = 10
 
 
 def _mixed(x: np.ndarray, seed: int) -> np.ndarray:
@@ -88,6 +90,16 @@ def _over(how: np.ufunc, x: np.ndarray, ranges: np.ndarray) -> np.ndarray:
     return how.reduceat(np.append(x, x[-1:]), ranges.ravel())[::2]
 
 
+def _distinct(shingles: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Number of different shingles in each paragraph."""
+    size = ranges[:, 1] - ranges[:, 0]
+    place = np.repeat(ranges[:, 0] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    owner = np.repeat(np.arange(len(ranges), dtype=np.uint64), size)
+    both = np.sort((owner << np.uint64(40)) | (shingles[place] >> np.uint64(24)))
+    new = np.append(True, both[1:] != both[:-1])
+    return np.bincount((both[new] >> np.uint64(40)).astype(np.int64), minlength=len(ranges))
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,14 +108,15 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 shingles, ranges, n_words, names = paragraphs(text.as_py())
                 if len(ranges):
                     least = [_over(np.minimum, _mixed(shingles, 3 + k), ranges) for k in range(SKETCH)]
-                    sketch = sum((x & np.uint64(15)) << np.uint64(4 * k) for k, x in enumerate(least))
-                    for column, x in zip(columns, (np.full(len(ranges), doc_id), ranges[:, 0], n_words, names, least[0], least[1], sketch)):
+                    sketches = [sum((x & np.uint64(15)) << np.uint64(4 * k) for k, x in enumerate(least[i:i + 16])) for i in (0, 16)]
+                    found = np.full(len(ranges), doc_id), ranges[:, 0], n_words, names, _distinct(shingles, ranges), least[0], least[1], *sketches
+                    for column, x in zip(columns, found):
                         column.append(x)
             if columns[0]:
                 yield pa.record_batch([pa.array(np.concatenate(c).astype(t)) for c, t in zip(columns, types)], names_of)
 
-    types = (np.int64, np.int32, np.int32, *[np.int64] * 4)
-    schema = "doc_id long, first int, n_words int, paragraph long, band0 long, band1 long, sketch long"
+    types = (np.int64, np.int32, np.int32, np.int64, np.int32, *[np.int64] * 4)
+    schema = "doc_id long, first int, n_words int, paragraph long, size int, band0 long, band1 long, sketch0 long, sketch1 long"
     names_of = [c.split()[0] for c in schema.split(", ")]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
@@ -128,6 +141,28 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "paragraph long, shingles array<long>")
 
 
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the sizes and sketches of two paragraphs leave the similarity possible."""
+    different = F.lit(0)
+    for k in ("sketch0", "sketch1"):
+        unlike = F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))
+        parts = reduce(Column.bitwiseOR, [F.shiftrightunsigned(unlike, bit) for bit in range(4)]).bitwiseAND(F.lit(0x1111111111111111))
+        different = different + F.bit_count(parts)
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    return (F.least(*sizes) >= similarity * F.greatest(*sizes)) & (different <= MOST_DIFFERENT)
+
+
+def _similar(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of the paragraph pairs ``a``, ``b`` (found in ``doc_a``, ``doc_b``) whose shingle sets are similar enough."""
+    pairs = write_once(pairs.distinct(), "paragraph-pairs")
+    ends = pairs.select(F.col("a").alias("paragraph"), F.col("doc_a").alias("doc_id")).union(pairs.select("b", "doc_b")).distinct()
+    sets = write_once(_shingle_sets(docs, ends), "paragraph-shingles")
+    both = pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("x")), "a").join(
+        sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int = 16) -> DataFrame:
     """Passages of at least ``least_words`` words that more than one document has.
 
@@ -142,31 +177,30 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     all_of = write_once(_signatures(docs), "paragraphs")
     forms = write_once(
         all_of.groupBy("paragraph").agg(
-            F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc"), *[F.min(c).alias(c) for c in ("band0", "band1", "sketch")]
+            F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc"), *[F.min(c).alias(c) for c in ("size", "band0", "band1", "sketch0", "sketch1")]
         ), "paragraph-forms")
 
-    routed = forms.select("paragraph", "doc_id", "sketch", F.explode(F.array("band0", "band1")).alias("band"))
-    a, b = routed.alias("a"), routed.alias("b")
-    unlike = F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))
-    parts = reduce(Column.bitwiseOR, [F.shiftrightunsigned(unlike, k) for k in range(4)]).bitwiseAND(F.lit(0x1111111111111111))
-    different = F.bit_count(parts)
-    close = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.paragraph") < F.col("b.paragraph")) & (different <= MOST_DIFFERENT))
-    pairs = write_once(close.select(
-        F.col("a.paragraph").alias("a"), F.col("b.paragraph").alias("b"), F.col("a.doc_id").alias("doc_a"), F.col("b.doc_id").alias("doc_b")
-    ).distinct(), "paragraph-pairs")
-    ends = pairs.select(F.col("a").alias("paragraph"), F.col("doc_a").alias("doc_id")).union(pairs.select("b", "doc_b")).distinct()
-    sets = write_once(_shingle_sets(docs, ends), "paragraph-shingles")
-    both = pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("paragraph").alias("b"), F.col("shingles").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    linked = both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    # Paragraphs of a band first meet its smallest one only. Whatever that connects
+    # needs no further comparison, so copies by the thousand with small edits cost a
+    # link each and not a pair with each other; only the rest meet one another.
+    form = F.struct("paragraph", "doc_id", "size", "sketch0", "sketch1", "band0").alias("form")
+    routed = forms.select(form, F.explode(F.array("band0", "band1")).alias("band"))
+    hubs = routed.groupBy("band").agg(F.min("form").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = write_once(routed.join(hubs, "band"), "paragraph-bands")
+    ends = lambda a, b: [F.col(f"{a}.paragraph").alias("a"), F.col(f"{b}.paragraph").alias("b"), F.col(f"{a}.doc_id").alias("doc_a"), F.col(f"{b}.doc_id").alias("doc_b")]
+    to_hub = met.where("form.paragraph != hub.paragraph").where(_alike("hub", "form", similarity))
+    star = write_once(_similar(docs, to_hub.select(ends("hub", "form")), similarity), "paragraph-links")
+    near = write_once(connected_components(star), "paragraph-roots")
+    placed = met.join(near, F.col("form.paragraph") == near.node, "left").select("band", "form", F.coalesce("root", "form.paragraph").alias("root"))
+    p, q = (placed.select("band", F.col("root").alias(f"{x}_root"), F.col("form").alias(x)) for x in "pq")
+    once = (F.col("band") == F.col("p.band0")) | (F.col("p.band0") != F.col("q.band0"))
+    apart = p.join(q, "band").where("p.paragraph < q.paragraph and p_root != q_root").where(once & _alike("p", "q", similarity))
+    others = _similar(docs, apart.select(ends("p", "q")), similarity)
+    roots = write_once(connected_components(near.select(F.col("root").alias("a"), F.col("node").alias("b")).union(others)), "paragraph-roots")
 
     # Only paragraphs that several documents have or that are linked can repeat.
-    roots = connected_components(linked)
-    copied = forms.where("doc_id < last_doc").select("paragraph", "doc_id", "last_doc")
-    some = copied.union(ends.select("paragraph", "doc_id", F.col("doc_id").alias("last_doc"))).groupBy("paragraph").agg(
-        F.min("doc_id").alias("doc_id"), F.max("last_doc").alias("last_doc"))
-    grouped = some.join(roots, some.paragraph == roots.node, "left").select("paragraph", "doc_id", "last_doc", F.coalesce("root", "paragraph").alias("root"))
+    grouped = forms.join(roots, forms.paragraph == roots.node, "left").where("root is not null or doc_id < last_doc").select(
+        "paragraph", "doc_id", "last_doc", F.coalesce("root", "paragraph").alias("root"))
     owners = grouped.groupBy("root").agg(F.min("doc_id").alias("source_doc_id"), F.max("last_doc").alias("last")).where("source_doc_id < last")
     repeats = write_once(grouped.join(owners, "root").select("paragraph", "source_doc_id"), "paragraph-groups")
 
