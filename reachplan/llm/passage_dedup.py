@@ -136,7 +136,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     sets.append(np.unique(shingles[a:b]).astype(np.int64))
             yield pa.record_batch([pa.array(found, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["paragraph", "shingles"])
 
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list("paragraph").alias("asked"))
+    # Written first, so that Spark knows its size and needn't shuffle the texts to meet a small table.
+    by_doc = write_once(wanted.groupBy("doc_id").agg(F.collect_list("paragraph").alias("asked")), "paragraph-places")
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id").select("asked", "text")
     return texts.mapInArrow(run, "paragraph long, shingles array<long>")
 
@@ -185,10 +186,11 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     # link each and not a pair with each other; only the rest meet one another.
     form = F.struct("paragraph", "doc_id", "size", "sketch0", "sketch1", "band0").alias("form")
     routed = forms.select(form, F.explode(F.array("band0", "band1")).alias("band"))
-    hubs = routed.groupBy("band").agg(F.min("form").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    hubs = routed.groupBy("band").agg(F.min("form.paragraph").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = write_once(routed.join(hubs, "band"), "paragraph-bands")
+    hub = met.where("form.paragraph = first").select("band", F.col("form").alias("hub"))
     ends = lambda a, b: [F.col(f"{a}.paragraph").alias("a"), F.col(f"{b}.paragraph").alias("b"), F.col(f"{a}.doc_id").alias("doc_a"), F.col(f"{b}.doc_id").alias("doc_b")]
-    to_hub = met.where("form.paragraph != hub.paragraph").where(_alike("hub", "form", similarity))
+    to_hub = met.where("form.paragraph != first").join(hub, "band").where(_alike("hub", "form", similarity))
     star = write_once(_similar(docs, to_hub.select(ends("hub", "form")), similarity), "paragraph-links")
     near = write_once(connected_components(star), "paragraph-roots")
     placed = met.join(near, F.col("form.paragraph") == near.node, "left").select("band", "form", F.coalesce("root", "form.paragraph").alias("root"))
