@@ -58,7 +58,8 @@ def _over_half(counts: list[Column], n: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Non-blank lines in normal form, numbered from 0 within their document."""
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", normal_form(F.col("line")).alias("form")).where("form != ''")
+    # Asking for a letter or digit is cheap; a condition on the form would make every form twice.
+    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select("doc_id", "line_no", normal_form(F.col("line")).alias("form"))
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
