@@ -1,11 +1,14 @@
 """Removal of lines that repeat across or within documents, small edits included.
 
-Lines are compared in a normal form (lower case, words only). Every normal form
-gets a 64-bit SimHash of its distinct words, cut into five blocks. Forms that agree on
-any two blocks, which up to three differing bits can't prevent, become
-candidates if few bits differ, and are linked if their edit similarity is high
-enough. One occurrence of each connected group stays. All work is done by
-built-in functions.
+Lines are compared in a normal form (lower case, words only). The distinct words of
+a form are put in one order that holds for all lines, long words first and else by
+hash, and forms that share two of their first five words meet. Up to three changed
+words can't prevent that; of more, all but one must stand among the five. Lines of
+few or very long words are put in order by their runs of three characters instead.
+Forms that meet are compared by length, by a 64-bit SimHash of their words and by the
+words they share, and are linked if their edit similarity is high enough. Lines whose
+edits are spread over more than two fifths of the words are not found. One occurrence of each connected
+group stays. All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -19,14 +22,16 @@ from pyspark.sql import functions as F
 from reachplan.llm.common import write_once
 from reachplan.llm.components import connected_components
 
-#: First bit and width of the blocks.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: Most bits in which candidates may differ; a changed word in a line of fifty flips about four.
-MAX_BITS = 10
-
-
-def _signed(bits: int) -> Column:
-    return F.lit(bits - (1 << 64) if bits >> 63 else bits)
+#: So many words of a form, the first in the common order, lead it to others.
+LEADING = 5
+#: Words of up to so many characters come last in the order, since most frequent words are short.
+SHORT_WORD = 4
+#: Lines with fewer words, or with more characters to a word, are led by runs of three characters.
+FEW_WORDS, LONG_WORDS = 6, 15
+#: Most bits in which candidates may differ; 13 do on average when a fifth of the words changed, 32 in unrelated lines.
+MAX_BITS = 20
+#: Least share of the longer line's distinct words that candidates have in common.
+SHARED_WORDS = 0.6
 
 
 def normal_form(line: Column) -> Column:
@@ -55,15 +60,40 @@ def _over_half(counts: list[Column], n: Column) -> Column:
     return reduce(Column.bitwiseOR, over)
 
 
+def _raw_lines(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Non-blank lines in normal form, numbered from 0 within their document."""
-    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # Asking for a letter or digit is cheap; a condition on the form would make every form twice.
-    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select("doc_id", "line_no", normal_form(F.col("line")).alias("form"))
+    return _raw_lines(docs).where(F.col("line").rlike(r"[\p{L}\p{N}]")).select("doc_id", "line_no", normal_form(F.col("line")).alias("form"))
+
+
+def _by_characters(n_words: Column, length: Column) -> Column:
+    return (n_words < FEW_WORDS) | (length > LONG_WORDS * n_words)
+
+
+def _leading(form: Column, words: Column) -> Column:
+    """Hashes of the form's first words (or runs of three characters) in the order common to all lines."""
+
+    def place(word: Column) -> Column:
+        hashed = F.xxhash64(word)
+        return F.when(F.length(word) > SHORT_WORD, hashed.bitwiseOR(F.lit(-(1 << 63)))).otherwise(hashed.bitwiseAND(F.lit((1 << 63) - 1)))
+
+    runs = F.regexp_extract_all(form, F.lit("(?=(...))"), F.lit(1))
+    parts = F.when(_by_characters(F.size(words), F.length(form)), F.array_distinct(runs)).otherwise(words)
+    return F.slice(F.sort_array(F.transform(parts, place)), 1, LEADING)
+
+
+LEADS = [f"lead{k}" for k in range(LEADING)]
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line`` (a hash of the normal form) and ``bits``, the SimHash of its distinct words.
+    """Every line with a word: ``doc_id``, ``line_no``, ``line`` (a hash of the normal form) and what candidates are found by.
+
+    That is ``bits`` (the SimHash of the distinct words), ``n`` (their number),
+    ``length`` (of the form) and ``lead0`` to ``lead4`` (hashes of the leading words).
 
     Words are counted as rows, which Spark compiles to tight loops. Counters are
     as wide as a text's size can need: a word takes at least two bytes.
@@ -71,10 +101,13 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     key = ["doc_id", "line_no", "line"]
 
     def counted(some: DataFrame, width: int) -> DataFrame:
-        words = _lines(some).select("doc_id", "line_no", F.xxhash64("form").alias("line"), F.explode(F.array_distinct(F.split("form", " "))).alias("word"))
-        sums = [F.sum(c).alias(f"c{s}") for s, c in enumerate(_counted(F.col("h"), width))]
-        sums = words.select(*key, F.xxhash64("word").alias("h")).groupBy(*key).agg(F.count("*").alias("n"), *sums)
-        return sums.select(*key, _over_half([F.col(f"c{s}") for s in range(width)], F.col("n")).alias("bits"))
+        forms = _lines(some).select("doc_id", "line_no", "form", F.array_distinct(F.split("form", " ")).alias("words"))
+        forms = forms.select("doc_id", "line_no", F.xxhash64("form").alias("line"), F.length("form").alias("length"), "words", _leading(F.col("form"), F.col("words")).alias("lead"))
+        words = forms.select(*key, "length", "lead", F.explode("words").alias("word"))
+        same = [F.max("length").alias("length"), *[F.max(F.get("lead", F.lit(k))).alias(f"lead{k}") for k in range(LEADING)]]
+        sums = [F.sum(c).alias(f"c{s}") for s, c in enumerate(_counted(F.xxhash64("word"), width))]
+        sums = words.groupBy(*key).agg(F.count("*").alias("n"), *same, *sums)
+        return sums.select(*key, _over_half([F.col(f"c{s}") for s in range(width)], F.col("n")).alias("bits"), "n", "length", *LEADS)
 
     short = F.octet_length("text") < 2 << 14
     return counted(docs.where(short), 16).union(counted(docs.where(~short), 32))
@@ -93,39 +126,49 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     lines = write_once(hashed_lines(docs), "lines")
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    forms = write_once(lines.groupBy("line").agg(first, F.min("bits").alias("bits")), "line-forms")
-    block = lambda k: F.shiftrightunsigned("bits", BLOCKS[k][0]).bitwiseAND(F.lit((1 << BLOCKS[k][1]) - 1))
-    keys = F.array(*[
-        F.shiftleft(F.lit(way).cast("long"), 32).bitwiseOR(F.shiftleft(block(a), 13)).bitwiseOR(block(b))
-        for way, (a, b) in enumerate(combinations(range(5), 2))
-    ])
-    routed = forms.select("line", "bits", F.explode(keys).alias("key"))
-    hubs = routed.groupBy("key").agg(F.min("line").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
+    traits = ["bits", "n", "length"]
+    forms = write_once(lines.groupBy("line").agg(first, *[F.min(c).alias(c) for c in (*traits, *LEADS)]), "line-forms")
+    keys = F.array(*[F.when(F.col(b).isNotNull(), F.xxhash64(a, b)) for a, b in combinations(LEADS, 2)])
+    form = F.struct("line", *traits).alias("form")
+    routed = forms.select(form, F.explode(keys).alias("key")).where("key is not null")
+    hubs = routed.groupBy("key").agg(F.min("form").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
     met = write_once(routed.join(hubs, "key"), "line-candidates")
 
-    # The candidates' texts, read again from the first document that has each.
-    places = forms.join(met.select("line").distinct(), "line").select("line", "first.*")
-    wanted = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = write_once(_lines(wanted).join(places, ["doc_id", "line_no"]).select("line", "form"), "line-texts")
+    def alike(a: str, b: str) -> Column:
+        """Whether lengths and SimHashes leave the similarity likely."""
+        lengths = F.col(f"{a}.length"), F.col(f"{b}.length")
+        differing = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+        few = _by_characters(F.col(f"{a}.n"), lengths[0]) | _by_characters(F.col(f"{b}.n"), lengths[1])
+        return (F.abs(lengths[0] - lengths[1]) <= F.greatest(*lengths) * F.lit(1 - similarity) + F.lit(1e-9)) & (few | (differing <= MAX_BITS))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.select(F.col("line").alias("a"), F.col("form").alias("x")), "a").join(
-            texts.select(F.col("line").alias("b"), F.col("form").alias("y")), "b"
+        pairs = write_once(pairs.distinct(), "line-pairs")
+        # The candidates' texts, read again from the first document that has each.
+        ends = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
+        places = write_once(forms.join(ends, "line").select(F.col("line").alias("id"), "first.*"), "line-places")
+        wanted = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+        texts = write_once(_raw_lines(wanted).join(places, ["doc_id", "line_no"]).select("id", normal_form(F.col("line")).alias("form")), "line-texts")
+        words = F.array_distinct(F.transform(F.split("form", " "), lambda w: F.xxhash64(w)))
+        texts = texts.select("id", "form", words.alias("words"))
+        both = pairs.join(texts.select(F.col("id").alias("a"), F.col("form").alias("x"), F.col("words").alias("v")), "a").join(
+            texts.select(F.col("id").alias("b"), F.col("form").alias("y"), F.col("words").alias("w")), "b"
         )
+        # Edit distances of long lines are dear; frequent words alone can bring SimHashes near, but don't make most words equal.
+        few = _by_characters(F.size("v"), F.length("x")) | _by_characters(F.size("w"), F.length("y"))
+        both = both.where(few | (F.size(F.array_intersect("v", "w")) >= SHARED_WORDS * F.greatest(F.size("v"), F.size("w"))))
         most = F.floor(F.greatest(F.length("x"), F.length("y")) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
-        near = both.withColumn("most", most).where(F.abs(F.length("x") - F.length("y")) <= F.col("most"))
-        return near.where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
-
-    # Lines first meet one line of their block. Two that are both linked to it are
-    # connected, so only the others need to meet the rest: copies by the thousand
-    # with small edits cost a link each and not a pair with each other.
-    star = write_once(similar(met.where("line != hub").select(F.col("line").alias("a"), F.col("hub").alias("b")).distinct()), "line-links")
-    apart = met.join(star, (F.col("line") == F.col("a")) & (F.col("hub") == F.col("b")), "left_anti").where("line != hub")
-    a, b = apart.alias("p"), met.alias("q")
-    differing = F.bit_count(F.col("p.bits").bitwiseXOR(F.col("q.bits")))
-    close = a.join(b, (F.col("p.key") == F.col("q.key")) & (F.col("p.line") != F.col("q.line")) & (differing <= MAX_BITS))
-    ends = F.col("p.line"), F.col("q.line")
-    linked = star.union(similar(close.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()))
+        return both.withColumn("most", most).where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
+
+    # Lines first meet one line of their key. Whatever that connects needs no further
+    # comparison, so copies by the thousand with small edits cost a link each and not
+    # a pair with each other; only the rest meet one another.
+    to_hub = met.where("form.line != hub.line").where(alike("form", "hub"))
+    star = write_once(similar(to_hub.select(F.col("form.line").alias("a"), F.col("hub.line").alias("b"))), "line-links")
+    near = write_once(connected_components(star), "line-roots")
+    placed = met.join(near, F.col("form.line") == near.node, "left").select("key", "form", F.coalesce("root", "form.line").alias("root"))
+    p, q = (placed.select("key", F.col("root").alias(f"{x}_root"), F.col("form").alias(x)) for x in "pq")
+    apart = p.join(q, "key").where("p.line < q.line and p_root != q_root").where(alike("p", "q"))
+    linked = near.select(F.col("root").alias("a"), F.col("node").alias("b")).union(similar(apart.select(F.col("p.line").alias("a"), F.col("q.line").alias("b"))))
 
     roots = connected_components(linked)
     grouped = forms.join(roots, forms.line == roots.node, "left").select("line", "first", F.coalesce("root", "line").alias("root"))

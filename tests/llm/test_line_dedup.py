@@ -56,3 +56,25 @@ def test_groups_and_removal(spark):
     lines = [x for r in left.values() for x in (r.text or "").split("\n")]
     assert len([x for x in lines if x.lower().startswith("only")]) == 1
     assert op.line_groups(table.limit(0)).count() == 0 and op.without_repeated_lines(table.limit(0)).columns == table.columns
+
+
+def test_lines_with_changed_words_are_found_at_every_length(spark):
+    rng = random.Random(4)
+    syllables = ["ba", "den", "ki", "lor", "mu", "nes", "pra", "sti", "to", "vel"]
+    word = lambda: "".join(rng.choice(syllables) for _ in range(rng.choice((1, 1, 2, 3, 4))))
+    pairs = []
+    for n_words in (1, 2, 4, 8, 10, 15, 20, 30, 40):
+        for k in range(60):
+            a = [word() for _ in range(n_words)] if n_words > 2 else ["".join(rng.choice(syllables) for _ in range(9)) for _ in range(n_words)]
+            b = list(a)
+            for place in rng.sample(range(n_words), 1 + k % max(1, n_words // 5)):
+                # Some words are replaced, some lose a letter, some get a neighbour.
+                b[place] = rng.choice((word(), b[place][1:], f"{b[place]} {word()}")) if n_words > 2 else b[place][:9] + b[place][10:]
+            pairs.append((n_words, " ".join(a), " ".join(" ".join(b).split())))
+    got = {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no) for r in op.line_groups(docs(spark, [f"{a}\n{b}" for _, a, b in pairs])).collect()}
+    found = {}
+    for k, (n_words, a, b) in enumerate(pairs):
+        if edits(a, b) <= 0.2 * max(len(a), len(b)):
+            found.setdefault(n_words, []).append(got[k, 0] == got[k, 1])
+    shares = {n_words: sum(x) / len(x) for n_words, x in found.items()}
+    assert min(map(len, found.values())) > 30 and min(shares.values()) >= 0.95, shares
