@@ -7,22 +7,27 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachplan.llm import (
     embedding_dedup,
     language,
+    license_scan,
     line_dedup,
     packing,
     passage_dedup,
     phrase_index,
     quality,
     simhash_dedup,
+    source_divergence,
     token_counts,
     toxicity,
+    vector_codes,
 )
-from reachplan.llm.common import crc_remainder, read_table
+from reachplan.llm.common import crc_remainder, read_table, write_once
 from reachplan.llm.tokens import tokenizer_file
 
 
@@ -84,3 +89,32 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every embedding with its error, the error of its label, and a digest of the codebooks."""
+    found = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    codes = write_once(found.codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(vector_codes.codebooks_text(found.codebooks).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases of every document with their first and last place, and the labels of all licences found."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    phrases = F.filter("spans", lambda s: s.is_phrase)
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s.label))), ",")
+    starts = F.transform(phrases, lambda s: s["first"])
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"), F.col("best_share").alias("score"),
+    )
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divergence of the wording between the sources of each language, and their marked terms."""
+    return source_divergence.audit(read_table(spark, data_dir, "documents"))
