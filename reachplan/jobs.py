@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachplan.config import RunParams
-from reachplan.plans import dispatch, gate, gold, history, pipeline, propensity, quality, reports, silver
+from reachplan.plans import (
+    booking_times,
+    dispatch,
+    gate,
+    gold,
+    history,
+    pipeline,
+    propensity,
+    quality,
+    reports,
+    shared_phones,
+    silver,
+)
 from reachplan.session import apply_session_conf, state_dir, work_dir
 from reachplan.sources import landing, schemas
 from reachplan.sources.messages import parse_intake_messages
@@ -546,3 +558,20 @@ def land_intake_messages(messages: DataFrame, root: str, landed_at: dt.datetime)
         f"{root}/rejected/intake_messages"
     )
     return parsed.drop("raw_record")
+
+
+# Suppression across patients, and effects of texts ----------------------------
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    return pipeline.write_once(df, work_dir(df.sparkSession, name), df.schema)
+
+
+def shared_phone_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone covered by an opt-out, with all who share a phone; written as a suppression list."""
+    found = shared_phones.shared_phone_suppression(_t(spark, data_dir, "patient_intake"), clean_events(spark, data_dir))
+    return _written(found, "phone_suppression")
+
+
+def time_to_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of texted patients who have booked by each day after the text."""
+    return booking_times.time_to_booking(_written(clean_events(spark, data_dir), "clean_events"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachplan.session import work_dir
 from reachplan.sources.tables import table_path
-from reachplan.streaming import outcomes
+from reachplan.streaming import outcomes, receipts
 
 
 def land_outcomes_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,9 @@ def stream_intake_current_snapshot(spark: SparkSession, data_dir: str) -> DataFr
     return outcomes.stream_intake_current_snapshot(
         spark, table_path(data_dir, "patient_intake"), f"{root}/state", f"{root}/checkpoint"
     )
+
+
+def sends_without_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends without a vendor receipt within a day, from the ledger and receipt streams."""
+    state = work_dir(spark, "unanswered_sends")
+    return receipts.sends_without_receipt(spark, table_path(data_dir, "dispatch_ledger"), table_path(data_dir, "send_receipts"), state)
