@@ -27,6 +27,7 @@ from reachplan.plans import (
     propensity,
     quality,
     reports,
+    same_patients,
     shared_phones,
     silver,
 )
@@ -575,3 +576,8 @@ def shared_phone_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of texted patients who have booked by each day after the text."""
     return booking_times.time_to_booking(_written(clean_events(spark, data_dir), "clean_events"))
+
+
+def possible_same_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of patient ids that are probably one person, and opt-outs that only one of them has."""
+    return same_patients.possible_same_patients(_t(spark, data_dir, "patient_intake"), clean_events(spark, data_dir))
