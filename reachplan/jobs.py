@@ -162,12 +162,21 @@ def _feeds(spark: SparkSession, data_dir: str) -> pipeline.Feeds:
 
 def weekly_campaign_run(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """The scheduled weekly run end to end; returns the new dispatch ledger."""
-    state = pipeline.State(
-        _t(spark, data_dir, "campaign_weeks"), _t(spark, data_dir, "dispatch_ledger"),
-        _t(spark, data_dir, "appointment_facts"),
-    )
-    result = pipeline.run_week(spark, _feeds(spark, data_dir), state, params, state_dir(spark, "weekly_run"))
-    return result.tables["fact_campaign_dispatch"]
+    return _run_week(spark, data_dir, params).tables["fact_campaign_dispatch"]
+
+
+def _run_week(spark: SparkSession, data_dir: str, params: RunParams) -> pipeline.RunResult:
+    gold_tables = ("campaign_weeks", "dispatch_ledger", "appointment_facts", "suppression_list")
+    state = pipeline.State(*[_t(spark, data_dir, name) for name in gold_tables])
+    return pipeline.run_week(spark, _feeds(spark, data_dir), state, params, state_dir(spark, "weekly_run"))
+
+
+def release_weekly_outbox(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """The weekly run's messages: those released to the outbox, and those held back with the reasons."""
+    result = _run_week(spark, data_dir, params)
+    if result.blocked_by:
+        raise RuntimeError(f"no message was released, because checks failed: {', '.join(result.blocked_by)}")
+    return result.tables["messages"]
 
 
 def send_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ class State:
     calendar: DataFrame
     ledger: DataFrame
     facts: DataFrame
+    suppressions: DataFrame
     calendar_source: DataFrame | None = None
 
 
@@ -101,6 +102,17 @@ def landed_so_far(spark: SparkSession, root: str, table: str, run_ts: dt.datetim
     return read_layer(spark, base, schemas.TABLES[table], schemas.EVENT_TIME[table], parts)
 
 
+def not_handed_over(messages: DataFrame, root: str, key: str) -> DataFrame:
+    """Messages that no other run's outbox under ``root`` holds; a planned row may wait for its receipt for weeks."""
+    spark = messages.sparkSession
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/gold/outbox/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    others = [str(p) for p in (f.getPath().getParent() for f in found) if p.getName() != key]
+    if not others:
+        return messages
+    return messages.join(spark.read.schema("dispatch_id string").parquet(*others), "dispatch_id", "left_anti").select(messages.columns)
+
+
 def run_key(params: RunParams) -> str:
     return f"{params.campaign_id}-w{params.week_num}-{params.run_ts:%Y%m%dT%H%M%S}"
 
@@ -115,8 +127,9 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
     Paths under ``root`` are keyed by the run (campaign, week and run time).
     Runs that share ``root`` share their landed history: bronze checks look at
     this run's delivery, silver at everything landed so far. A failed blocking
-    check leaves no outbox; planned messages that fail a gold check are held back
-    from it and written apart.
+    check leaves no outbox. The campaign's planned messages of all weeks are
+    checked again before they go there; those that fail a gold check, or whose
+    patient may no longer be texted, are written apart with the reasons.
     """
     key = run_key(params)
     out = RunResult()
@@ -201,18 +214,20 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
     ]
     out.blocked_by = sorted(failed)
     if not failed:
-        # Every gold check looks at one campaign, so the gate needs no other rows.
-        own = F.col("campaign_id") == params.campaign_id
-        gated = gate.presend_gate(t["fact_campaign_dispatch"].filter(own), t["dim_campaign_week"].filter(own))
-        gated = gated.filter(F.col("week_num") == params.week_num)
+        messages = gate.release_messages(
+            t["fact_campaign_dispatch"], t["dim_campaign_week"], t["patient_universe"], state.suppressions, params.campaign_id, params.rules
+        )
+        messages = write_once(messages, f"{root}/gold/messages/{key}", messages.schema)
         path = f"{root}/gold/outbox/{key}"
+        waiting = not_handed_over(messages.filter("released"), root, key)
         sides = {
-            path: gated.filter("released").drop("failed_checks", "released"),
-            f"{root}/gold/held/{key}": gated.filter("NOT released").drop("released", "payload"),
+            path: waiting.drop("hold_reasons", "released"),
+            f"{root}/gold/held/{key}": messages.filter("NOT released").drop("released", "payload"),
         }
         for side, rows in sides.items():
             if not path_exists(spark, f"{side}/_SUCCESS"):
                 rows.write.mode("overwrite").parquet(side)
+        t["messages"] = messages
         t["held"] = spark.read.parquet(f"{root}/gold/held/{key}")
         t["outbox"] = spark.read.parquet(path)
     return out

@@ -18,6 +18,7 @@ def _state(spark, ledger=None):
         table(spark, "campaign_weeks", calendar_rows(weekly=200)),
         ledger if ledger is not None else table(spark, "dispatch_ledger", []),
         table(spark, "appointment_facts", []),
+        table(spark, "suppression_list", []),
     )
 
 
@@ -74,4 +75,21 @@ def test_a_week_over_its_cap_sends_nothing(spark, scratch):
     state.calendar = table(spark, "campaign_weeks", calendar_rows(weekly=2))
     result = pipeline.run_week(spark, pipeline.Feeds(*sample_feeds(spark)), state, PARAMS, scratch)
     assert not result.blocked_by and result.tables["outbox"].count() == 0
-    assert {tuple(r.failed_checks) for r in result.tables["held"].collect()} == {("dq_weekly_cap", "dq_cumulative_cap")}
+    assert {tuple(r.hold_reasons[:2]) for r in result.tables["held"].collect()} == {("dq_weekly_cap", "dq_cumulative_cap")}
+
+
+def test_nobody_is_texted_who_opted_out_since_the_plan(spark, scratch):
+    """Messages planned in week 1 and never sent are looked at again in week 2."""
+    planned = [ledger_row(p, 1, "PLANNED", dispatch_id=f"old-{p}") for p in ("A", "B", "C", "gone")] + [ledger_row("A", 1, "SENT", campaign="other")]
+    feeds = pipeline.Feeds(
+        table(spark, "patient_intake", [intake_row("A"), intake_row("B"), intake_row("C")]), table(spark, "vip_arrivals", []),
+        table(spark, "outreach_outcomes_raw", [event_row("e", "A", "OPT_OUT", at="2026-10-11 10:00")]),
+    )
+    state = _state(spark, table(spark, "dispatch_ledger", planned))
+    state.suppressions = table(spark, "suppression_list", [{"patient_id": "B"}, {"patient_id": "B"}])
+    week2 = RunParams(campaign_id="C1", week_num=2, as_of=dt.date(2026, 10, 12), run_ts=dt.datetime(2026, 10, 12, 8))
+    result = pipeline.run_week(spark, feeds, state, week2, scratch)
+    assert [r.dispatch_id for r in result.tables["outbox"].collect()] == ["old-C"]
+    held = {r.patient_id: r.hold_reasons for r in result.tables["held"].collect()}
+    assert held == {"A": ["OPT_OUT"], "B": ["SUPPRESSION_LIST"], "gone": ["NOT_IN_UNIVERSE"]}
+    assert _rows(result.tables["fact_campaign_dispatch"]) == _rows(state.ledger)
