@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 
 from reachplan.config import RunParams
 from reachplan.plans import (
+    audience,
     booking_times,
+    break_points,
     dispatch,
+    drift,
     gate,
     gold,
     history,
@@ -31,6 +34,7 @@ from reachplan.plans import (
     shared_phones,
     silver,
 )
+from reachplan.plans import reminder_effect as effects
 from reachplan.session import apply_session_conf, state_dir, work_dir
 from reachplan.sources import landing, schemas
 from reachplan.sources.messages import parse_intake_messages
@@ -590,3 +594,24 @@ def time_to_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 def possible_same_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of patient ids that are probably one person, and opt-outs that only one of them has."""
     return same_patients.possible_same_patients(_t(spark, data_dir, "patient_intake"), clean_events(spark, data_dir))
+
+
+def reminder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that a text caused, with an interval."""
+    return effects.reminder_effect(_t(spark, data_dir, "patient_intake"), clean_events(spark, data_dir))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients reached, booked and not opted out up to each campaign week, from written daily summaries."""
+    daily = _written(audience.daily_audience(clean_events(spark, data_dir)), "daily_audience")
+    return audience.audience_overlap(daily, audience.campaign_to_date(_t(spark, data_dir, "campaign_weeks")), ["campaign_id", "week_num"])
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake deliveries whose values have shifted, from written summaries of each delivery."""
+    return drift.feed_drift(_written(drift.delivery_summaries(_t(spark, data_dir, "patient_intake")), "delivery_summaries"))
+
+
+def delivery_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods with a steady share of undelivered texts."""
+    return break_points.delivery_break_points(clean_events(spark, data_dir))
