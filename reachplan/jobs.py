@@ -25,6 +25,7 @@ from reachplan.plans import (
     drift,
     gate,
     gold,
+    grouped_report,
     history,
     pipeline,
     propensity,
@@ -33,6 +34,7 @@ from reachplan.plans import (
     same_patients,
     shared_phones,
     silver,
+    week_assignment,
 )
 from reachplan.plans import reminder_effect as effects
 from reachplan.session import apply_session_conf, state_dir, work_dir
@@ -615,3 +617,15 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods with a steady share of undelivered texts."""
     return break_points.delivery_break_points(clean_events(spark, data_dir))
+
+
+def grouped_report_k_anonymous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outreach status by visit gap and medical history, at least 11 patients to a group; written for outside readers."""
+    return _written(grouped_report.grouped_report(universe(spark, data_dir)), "grouped_report")
+
+
+def assign_weeks_by_need(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """The week in which a text does each patient most good, under all caps of the remaining weeks."""
+    scores = _written(scored(spark, data_dir, params), "scores_by_need")
+    calendar, ledger = _t(spark, data_dir, "campaign_weeks"), _t(spark, data_dir, "dispatch_ledger")
+    return week_assignment.assign_weeks_by_need(scores, calendar, ledger, params.campaign_id, params.as_of, params.rules)
