@@ -139,16 +139,15 @@ def campaign_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_ledger_append(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Write this run's candidates, then append the new ones to the ledger."""
-    root = work_dir(spark, "ledger_append")
-    written = pipeline.write_once(candidates(spark, data_dir, params), f"{root}/candidates", schemas.DISPATCH_LEDGER)
-    ledger = gold.append_new_dispatches(_t(spark, data_dir, "dispatch_ledger"), written)
-    return pipeline.write_table(ledger, f"{root}/ledger", "dispatch_ledger")
+    root, load = state_dir(spark, "ledger_append"), pipeline.load_name(params)
+    written = pipeline.write_once(candidates(spark, data_dir, params), f"{root}/candidates/{load}", schemas.DISPATCH_LEDGER)
+    return pipeline.append_dispatches(f"{root}/ledger", _t(spark, data_dir, "dispatch_ledger"), written, load)
 
 
-def appointment_facts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def appointment_facts_upsert(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Upsert appointment events from clean outcomes into the fact table."""
-    facts = gold.merge_appointment_outcomes(_t(spark, data_dir, "appointment_facts"), clean_events(spark, data_dir))
-    return pipeline.write_table(facts, work_dir(spark, "facts"), "appointment_facts")
+    path = f"{state_dir(spark, 'facts')}/appointment_facts"
+    return pipeline.upsert_facts(path, _t(spark, data_dir, "appointment_facts"), clean_events(spark, data_dir), pipeline.load_name(params))
 
 
 def build_outbox(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -321,7 +320,7 @@ def plan_campaign(spark: SparkSession, data_dir: str, params: RunParams = DEFAUL
 def displace_for_vips(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     """Let waiting VIPs take free slots, then displace lowest-priority planned rows."""
     return dispatch.displace_for_vips(
-        _t(spark, data_dir, "dispatch_ledger"), scored(spark, data_dir, params),
+        _t(spark, data_dir, "dispatch_ledger"), _written(scored(spark, data_dir, params), "scores_for_vips"),
         _t(spark, data_dir, "campaign_weeks"), params.campaign_id, params.week_num, params.run_ts,
     )
 

@@ -138,15 +138,14 @@ def dispatch_candidates(scored: DataFrame, calendar: DataFrame, ledger: DataFram
     return stamp_dispatch(ranked, campaign_id, week_num, run_ts)
 
 
-def append_new_dispatches(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The new ledger: every old row, plus candidates whose campaign week and patient are new.
+def new_dispatches(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidates whose campaign week and patient have no ledger row in any status, so a rerun adds nothing."""
+    return guarded_insert(ledger, candidates, LEDGER_KEYS).select(*schemas.names(schemas.DISPATCH_LEDGER))
 
-    A candidate is skipped if the ledger holds that key in any status, so a
-    rerun adds nothing.
-    """
-    cols = schemas.names(schemas.DISPATCH_LEDGER)
-    new_rows = guarded_insert(ledger, candidates, LEDGER_KEYS).select(*cols)
-    return ledger.select(*cols).unionByName(new_rows)
+
+def append_new_dispatches(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The new ledger: every old row, plus the new dispatches among the candidates."""
+    return ledger.select(*schemas.names(schemas.DISPATCH_LEDGER)).unionByName(new_dispatches(ledger, candidates))
 
 
 def appointment_events(clean: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ and a finished step is not redone.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachplan.config import CampaignRules, RunParams
+from reachplan.operators.relational import latest_per_key
 from reachplan.plans import dispatch, gate, gold, quality, silver
 from reachplan.sources import schemas
 from reachplan.sources.landing import land
@@ -77,6 +79,9 @@ class RunResult:
     blocked_by: list[str] = field(default_factory=list)
 
 
+#: Name of the load that holds a table's state from before the first run; sorts before all run times.
+FIRST_LOAD = "0-initial"
+
 # Most independent steps a run submits at once from driver threads.
 MAX_CONCURRENT_STEPS = 8
 
@@ -113,10 +118,60 @@ def not_handed_over(messages: DataFrame, root: str, key: str) -> DataFrame:
     return messages.join(spark.read.schema("dispatch_id string").parquet(*others), "dispatch_id", "left_anti").select(messages.columns)
 
 
+def finished_loads(spark: SparkSession, path: str, table: str, before: str | None = None) -> DataFrame | None:
+    """Rows of all finished loads of a growing table, with their ``load``; null if there is none.
+
+    ``before`` leaves out that load and later ones, so a repeated run sees what the first attempt saw.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/load=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    loads = sorted(f.getPath().getParent().getName()[len("load="):] for f in found)
+    parts = [read_layer(spark, f"{path}/load={x}", schemas.TABLES[table], schemas.EVENT_TIME[table]).withColumn("load", F.lit(x))
+             for x in loads if before is None or x < before]
+    return functools.reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def append_dispatches(path: str, ledger: DataFrame, candidates: DataFrame, load: str) -> DataFrame:
+    """Add a run's new rows to the ledger kept under ``path`` and return all of it.
+
+    The first run also writes ``ledger``, the state so far. Later runs write
+    nothing but their own rows, and leave every other file in place.
+    """
+    spark = ledger.sparkSession
+    if finished_loads(spark, path, "dispatch_ledger") is None:
+        write_table(ledger, f"{path}/load={FIRST_LOAD}", "dispatch_ledger")
+    so_far = finished_loads(spark, path, "dispatch_ledger", before=load).drop("load")
+    write_table(gold.new_dispatches(so_far, candidates), f"{path}/load={load}", "dispatch_ledger")
+    return finished_loads(spark, path, "dispatch_ledger").drop("load")
+
+
+def upsert_facts(path: str, facts: DataFrame, clean: DataFrame, load: str) -> DataFrame:
+    """Add a run's new and changed appointment facts to those kept under ``path`` and return the current ones.
+
+    A changed fact is written again and read from its latest load, so no older
+    file is rewritten. The first run also writes ``facts``, the state so far.
+    """
+    spark = facts.sparkSession
+    if finished_loads(spark, path, "appointment_facts") is None:
+        write_table(facts, f"{path}/load={FIRST_LOAD}", "appointment_facts")
+
+    def current(before: str | None = None) -> DataFrame:
+        return latest_per_key(finished_loads(spark, path, "appointment_facts", before), ["outcome_id"], [F.desc("load")]).drop("load")
+
+    found = gold.appointment_events(clean).select(*schemas.names(schemas.APPOINTMENT_FACTS))
+    write_table(found.exceptAll(current(before=load)), f"{path}/load={load}", "appointment_facts")
+    return current()
+
+
 def run_key(params: RunParams) -> str:
     return f"{params.campaign_id}-w{params.week_num}-{params.run_ts:%Y%m%dT%H%M%S}"
 
 
+def load_name(params: RunParams) -> str:
+    """Name of a run's load; later runs sort after earlier ones."""
+    return f"{params.run_ts:%Y%m%dT%H%M%S}-{params.campaign_id}-w{params.week_num}"
+
+
 def _summary(spark: SparkSession, inputs: dict[str, DataFrame], layers: tuple[str, ...], path: str) -> DataFrame:
     return write_once(quality.dq_summary(spark, inputs, layers), path, quality.SUMMARY_SCHEMA)
 
@@ -187,22 +242,23 @@ def run_week(spark: SparkSession, feeds: Feeds, state: State, params: RunParams,
                                      params.campaign_id, params.week_num, params.run_ts),
             f"{root}/gold/dispatch_candidates_current/{key}", schemas.DISPATCH_LEDGER,
         )
-        out["fact_campaign_dispatch"] = write_table(
-            gold.append_new_dispatches(state.ledger, out["dispatch_candidates_current"]),
+        added = write_table(
+            gold.new_dispatches(state.ledger, out["dispatch_candidates_current"]),
             f"{root}/gold/fact_campaign_dispatch/{key}", "dispatch_ledger",
         )
+        out["fact_campaign_dispatch"] = state.ledger.select(added.columns).unionByName(added)
         return out
 
     # Silver and gold selection, and the appointment-fact upsert, only share the clean events.
     parts = _in_parallel({
         "selection": selection,
-        "facts": lambda: write_table(
-            gold.merge_appointment_outcomes(state.facts, t["outreach_outcomes"]),
-            f"{root}/gold/fact_appointment_outcome/{key}", "appointment_facts",
+        "facts": lambda: upsert_facts(
+            f"{root}/gold/fact_appointment_outcome", state.facts, t["outreach_outcomes"], load_name(params)
         ),
     })
     t.update(parts["selection"])
     t["fact_appointment_outcome"] = parts["facts"]
+    # The run writes only its own ledger rows; the caller's table holds the others.
     checks.update(ledger=t["fact_campaign_dispatch"], calendar=t["dim_campaign_week"])
     t["dq_gold"] = _summary(spark, checks, ("gold",), f"{root}/dq/{key}/gold")
     t["dq_summary"] = t["dq_bronze"].unionByName(t["dq_silver"]).unionByName(t["dq_gold"])
