@@ -23,6 +23,7 @@ from reachplan.plans import (
     break_points,
     dispatch,
     drift,
+    engagement,
     gate,
     gold,
     grouped_report,
@@ -300,12 +301,16 @@ def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Dispatch operations ---------------------------------------------------------
 
-def plan_campaign(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
-    """Plan all weeks of the campaign from one ranking, then append to the ledger."""
-    plan = dispatch.plan_campaign(
+def _plan(spark: SparkSession, data_dir: str, params: RunParams) -> DataFrame:
+    return dispatch.plan_campaign(
         scored(spark, data_dir, params), _t(spark, data_dir, "campaign_weeks"),
         _t(spark, data_dir, "dispatch_ledger"), params.campaign_id, params.run_ts,
     )
+
+
+def plan_campaign(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Plan all weeks of the campaign from one ranking, then append to the ledger."""
+    plan = _plan(spark, data_dir, params)
     root = work_dir(spark, "plan_campaign")
     cols = [f.name for f in schemas.DISPATCH_LEDGER.fields if f.name != "suppression_reason"]
     planned = pipeline.write_once(
@@ -628,3 +633,19 @@ def assign_weeks_by_need(spark: SparkSession, data_dir: str, params: RunParams =
     scores = _written(scored(spark, data_dir, params), "scores_by_need")
     calendar, ledger = _t(spark, data_dir, "campaign_weeks"), _t(spark, data_dir, "dispatch_ledger")
     return week_assignment.assign_weeks_by_need(scores, calendar, ledger, params.campaign_id, params.as_of, params.rules)
+
+
+def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients by day of their first text, and what they did since."""
+    return engagement.engagement_funnel(clean_events(spark, data_dir))
+
+
+def recover_unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of unknown patients with the patient they probably belong to."""
+    return engagement.recover_unmatched_events(_written(clean_events(spark, data_dir), "clean_events"), universe(spark, data_dir))
+
+
+def call_center_load(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Bookings per day that sent and planned texts will bring."""
+    ledger, calendar = _t(spark, data_dir, "dispatch_ledger"), _t(spark, data_dir, "campaign_weeks")
+    return engagement.call_center_load(ledger, _plan(spark, data_dir, params), time_to_booking(spark, data_dir), calendar, params.campaign_id)
