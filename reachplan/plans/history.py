@@ -1,8 +1,9 @@
 """Questions about a moment in the past: what a patient's record said, and which text came before a response.
 
 Records, sends and responses of a patient are laid on one timeline and read in
-order by a window. That takes one shuffle on the patient and no range join, so
-its cost grows with the rows and not with their pairs.
+order. That takes no range join, so its cost grows with the rows and not with
+their pairs. Timelines are read in ranges, so a patient with a large share of all
+events (a shared test handset) is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reachplan.config import OPT_OUT, SCHEDULED, SENT
 from reachplan.operators.relational import latest_per_key
+from reachplan.operators.running import running
 
 RESPONSE_TYPES = ("REPLIED", "CLICKED", SCHEDULED, OPT_OUT)
 
@@ -58,10 +60,6 @@ def patient_record_history(intake: DataFrame) -> DataFrame:
     )
 
 
-def _so_far(keys: list[str], *order: str):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def _listed(*rules: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(F.coalesce(broken, F.lit(False)), F.lit(name)) for name, broken in rules]))
 
@@ -82,13 +80,10 @@ def contact_compliance_audit(intake: DataFrame, clean: DataFrame) -> DataFrame:
         F.struct("do_not_contact", "consent_sms").alias("record"),
     )
     # At equal times a record comes before a send and an opt-out after it.
-    timeline = _so_far(["patient_id"], "ts", "kind")
-    sends = (
-        events.unionByName(records, allowMissingColumns=True)
-        .withColumn("record", F.last("record", ignorenulls=True).over(timeline))
-        .withColumn("last_opt_out_ts", F.max("opt_out_ts").over(timeline))
-        .where("kind = 1")
-    )
+    timeline = events.unionByName(records, allowMissingColumns=True)
+    last_record = F.when(F.col("kind") == 0, F.struct("ts", "record"))
+    so_far = {"latest": ("max", last_record), "last_opt_out_ts": ("max", F.col("opt_out_ts"))}
+    sends = running(timeline, ["patient_id"], ["ts", "kind"], so_far).where("kind = 1").withColumn("record", F.col("latest.record"))
     known = F.col("record").isNotNull()
     violations = _listed(
         ("NO_RECORD", ~known),
@@ -111,12 +106,10 @@ def response_attribution(clean: DataFrame) -> DataFrame:
     events = clean.where(F.col("event_type").isin(SENT, *RESPONSE_TYPES)).select(
         "event_id", "campaign_id", "patient_id", "event_type", "event_ts",
         (~is_send).alias("is_response"),
-        F.when(is_send, F.struct("event_id", "event_ts")).alias("send"),
-    )
-    timeline = _so_far(["patient_id", "campaign_id"], "event_ts", "is_response", "event_id")
-    traced = events.withColumn("sends_before", F.count("send").over(timeline)).withColumn(
-        "send", F.last("send", ignorenulls=True).over(timeline)
     )
+    last_send = F.when(is_send, F.struct("event_ts", "event_id"))
+    so_far = {"send": ("max", last_send), "sends_before": ("sum", is_send.cast("long"))}
+    traced = running(events, ["patient_id", "campaign_id"], ["event_ts", "is_response", "event_id"], so_far)
     waited = (F.unix_micros("event_ts") - F.unix_micros("send.event_ts")) / F.lit(1e6)
     return traced.where("is_response").select(
         "event_id", "campaign_id", "patient_id", "event_type", "event_ts", "sends_before",

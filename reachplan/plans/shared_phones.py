@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reachplan.config import OPT_OUT
 from reachplan.functions.columns import is_valid_phone
 from reachplan.operators.graph import connected_components
-from reachplan.operators.running import running_max
+from reachplan.operators.running import running
 from reachplan.plans.history import patient_record_history
 
 FOREVER = dt.datetime(9999, 12, 31)
@@ -26,9 +26,9 @@ def phone_links(periods: DataFrame) -> DataFrame:
     held = periods.where(is_valid_phone("phone_e164")).select(
         "patient_id", "phone_e164", "valid_from", F.coalesce("valid_to", F.lit(FOREVER)).alias("until")
     )
-    longest = {"holder": F.struct("until", "patient_id")}
+    longest = {"holder": ("max", F.struct("until", "patient_id"))}
     order = ["valid_from", "until", "patient_id"]
-    traced = running_max(held, ["phone_e164"], order, longest, inclusive=False)
+    traced = running(held, ["phone_e164"], order, longest, inclusive=False)
     return traced.where("holder.until > valid_from and holder.patient_id != patient_id").select("patient_id", F.col("holder.patient_id").alias("other_id"))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from builders import event_row, intake_row, table, ts
+from reachplan.operators.running import running
 from reachplan.plans import history
 from reachplan.plans.silver import silver_outcomes
 
@@ -60,3 +63,21 @@ def test_a_response_belongs_to_the_latest_send_of_its_campaign(spark):
     )
     got = {r.event_id: (r.sends_before, r.send_event_id, r.seconds_to_response) for r in history.response_attribution(clean).collect()}
     assert got == {"a0": (3, "s3", 0.0), "r": (3, "s3", 60.0), "n": (1, "other", 86400.0), "x": (0, None, None)}
+
+
+def test_a_patient_with_most_events_is_spread_over_tasks(spark):
+    """Ranges of the timeline hold parts of the patient, and later texts still see the first range's opt-out."""
+    events = [event_row("out", "hot", "OPT_OUT", at="2026-10-01 00:00")]
+    events += [event_row(f"e{k:04}", "hot", "SENT" if k % 2 else "REPLIED", at=f"2026-10-{2 + k // 1440:02} {k // 60 % 24:02}:{k % 60:02}") for k in range(2000)]
+    clean = silver_outcomes(table(spark, "outreach_outcomes_raw", events + [event_row("x", "other", "SENT")]))
+    timeline = running(clean, ["patient_id"], ["event_ts"], {"n": ("sum", F.lit(1))}).select("n", F.spark_partition_id().alias("task"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would all be put in one task again
+    try:
+        tasks = timeline.groupBy("task").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert timeline.agg(F.max("n")).first()[0] == 2001 and max(r["count"] for r in tasks) < 1500
+    found = history.contact_compliance_audit(table(spark, "patient_intake", []), clean).where("patient_id = 'hot'")
+    assert found.count() == 1000 and found.where("last_opt_out_ts is null").count() == 0
+    replies = history.response_attribution(clean).where("event_type = 'REPLIED'").orderBy("event_ts").collect()
+    assert [r.sends_before for r in replies] == list(range(1000))

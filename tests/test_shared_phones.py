@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from reachplan.operators.graph import connected_components
-from reachplan.operators.running import running_max
+from reachplan.operators.running import running
 from reachplan.plans.shared_phones import phone_links, shared_phone_suppression
 
 HOUR = dt.timedelta(hours=1)
@@ -43,18 +43,19 @@ def test_components_of_chains_rings_and_stars(spark):
     assert connected_components(table.limit(0), "a", "b").count() == 0
 
 
-def test_running_maximum_of_a_key_that_spans_all_ranges(spark):
+def test_running_values_of_a_key_that_spans_all_ranges(spark):
     rng = random.Random(2)
     rows = [(rng.choice(["hot"] * 9 + ["a", "b", None]), t, rng.choice([None, rng.randrange(99)])) for t in range(600)]
     table = spark.createDataFrame(rows, "k string, t int, v int")
     for inclusive in (True, False):
         so_far, want = {}, {}
         for k, t, v in rows:
-            new = max([x for x in (so_far.get(k), v) if x is not None], default=None)
-            want[t] = new if inclusive else so_far.get(k)
+            top, total = so_far.get(k, (None, 0))
+            new = max([x for x in (top, v) if x is not None], default=None), total + (v or 0)
+            want[t] = new if inclusive else (top, total)
             so_far[k] = new
-        got = running_max(table, ["k"], ["t"], {"top": F.col("v")}, inclusive)
-        assert {r.t: r.top for r in got.collect()} == want and got.columns == ["k", "t", "v", "top"]
+        got = running(table, ["k"], ["t"], {"top": ("max", F.col("v")), "total": ("sum", F.col("v"))}, inclusive)
+        assert {r.t: (r.top, r.total) for r in got.collect()} == want and got.columns == ["k", "t", "v", "top", "total"]
 
 
 def test_links_join_exactly_those_who_overlap(spark):
