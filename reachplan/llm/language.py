@@ -155,7 +155,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 look_up(lists)
                 for words in lists:
                     lang, score = UNDETERMINED, 0.0
-                    if words:
+                    if any(c.isalpha() for word in words for c in word):  # signs such as ½ make words too
                         likely = table[np.fromiter(map(places.__getitem__, words), np.int64, len(words))].sum(0)
                         best = int(likely.argmax())
                         lang, score = model.languages[best], float(1 / np.exp(likely - likely[best]).sum())

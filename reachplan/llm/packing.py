@@ -67,15 +67,20 @@ def cut(length: int, size: int) -> Iterator[tuple[int, int]]:
         start, part = start + part, size
 
 
-def pack(docs: DataFrame, tokenizer_path: str, size: int = 1024, open_sequences: int = 512, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, size: int = 1024, open_sequences: int = 512, with_ids: bool = False, task_bytes: int = 8_000_000) -> DataFrame:
     """Place every document in sequences of at most ``size`` tokens, one row per piece.
 
     A document is its token ids and a closing id 2; a null or empty text is the
     closing id alone. ``start`` counts the document's ids before the piece,
     ``offset`` the places before it in its sequence, and ``ids_crc32`` checks the
     piece's ids as little-endian unsigned 32-bit numbers. ``with_ids`` adds those
-    ids as bytes. Other columns are ignored; an empty table gives an empty result.
+    ids as bytes. Repeated rows are packed each. Other columns are ignored; an
+    empty table gives an empty result.
+
+    Every task leaves some sequences partly empty. So small input partitions are
+    merged, without moving their rows, until each has about ``task_bytes`` of text.
     """
+    total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = id_bytes(tokenizer_path)
@@ -93,4 +98,5 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 1024, open_sequences:
 
     schema = PLACES + ", ids binary" * with_ids
     names = [c.split()[0] for c in schema.split(", ")]
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.coalesce(1 + total // task_bytes).mapInArrow(run, schema)

@@ -37,19 +37,18 @@ def count_tokens(docs: DataFrame, model_path: str, cache: str | None = None, lim
     (more than ``limit`` tokens). ``cache`` names the folder of the count table,
     shared by all machines and kept between runs; without it the run starts a
     new one. Content is normalised only as far as counts allow: a null text is
-    an empty one. Repeated texts are encoded once. Other columns are ignored;
-    an empty table gives an empty result.
+    an empty one. Repeated texts are encoded once. Every row gets its row, also
+    if its id is null or repeated. Other columns are ignored; an empty table
+    gives an empty result.
     """
     cache = cache or work_dir(docs.sparkSession, "token-cache")
     with open(model_path, "rb") as f:
         version = hashlib.sha256(f.read()).hexdigest()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keys = write_once(
-        docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.unhex(F.sha2(text, 256)).alias("digest")),
-        "text-digests",
-    )
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    keys = write_once(docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), digest), "text-digests")
     known = _stored(docs, cache).where(F.col("tokenizer") == version)
-    missing = keys.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(known, "digest", "left_anti")
+    missing = keys.groupBy("digest").agg(F.min("doc_id").alias("first_id")).join(known, "digest", "left_anti").withColumnRenamed("digest", "wanted")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = piece_counter(model_path)
@@ -57,7 +56,9 @@ def count_tokens(docs: DataFrame, model_path: str, cache: str | None = None, lim
             n = [count(t.as_py()) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array([version] * len(n), pa.string()), pa.array(n, pa.int64())], ["digest", "tokenizer", "n_tokens"])
 
-    texts = docs.select("doc_id", text.alias("text")).join(missing.hint("shuffle_hash"), "doc_id").select("digest", "text")
+    # An id can stand for several texts, so the digest must agree too.
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("wanted"))
+    texts = docs.select("doc_id", text.alias("text"), digest).join(missing.hint("shuffle_hash"), same).select("digest", "text")
     texts.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    counts = _stored(docs, cache).where(F.col("tokenizer") == version).select("digest", "n_tokens")
+    counts = _stored(docs, cache).where(F.col("tokenizer") == version).select("digest", "n_tokens").dropDuplicates(["digest"])
     return keys.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

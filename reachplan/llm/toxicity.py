@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> Severity
     stems = marked_stems(texts, toxic) if toxic.any() else []
     if not stems:
         return SeverityModel()
-    x = np.minimum(counts_of(texts, stems), 5)
+    x = counts_of(texts, stems)
     hits = x.sum(1)
     grade = np.where(toxic, 1 + (hits > np.median(hits[toxic])), 0)
     weights, thresholds = fit_ordinal(x, grade, 3)

@@ -37,7 +37,7 @@ def test_language_of_held_out_texts(spark):
     rows = [(k, say(w, k), lang, "s", 1) for lang, w in (("en", ENGLISH), ("fr", FRENCH)) for k in range(lang == "fr", 80, 2)]
     train = spark.createDataFrame([*rows, (900, None, "en", "s", 0), (901, "zzz", None, "s", 3)], DOCS)
     model = language.train(train, tokenizer_file("piece_bpe_32k.model"))
-    odd = [None, "", "12 345 --", "THE RIVER", say(FRENCH, 999, 30_000)]
+    odd = [None, "", "12 345 -- ½ ² ①", "THE RIVER", say(FRENCH, 999, 30_000)]
     texts = [*odd, *(say(ENGLISH, 1000 + k) for k in range(20)), *(say(FRENCH, 2000 + k) for k in range(20))]
     got = {r.doc_id: r for r in language.predict(docs(spark, texts), model).collect()}
     assert [got[k].lang_pred for k in range(5)] == ["und", "und", "und", "en", "fr"]

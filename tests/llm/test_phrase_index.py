@@ -55,3 +55,11 @@ def test_shards_search_and_proximity(spark):
     assert shard.find([b"a", b"b"], slack=1).tolist() == [0, 3]
     assert op.contamination(docs(spark, []), items).count() == 0
     assert op.contamination(docs(spark, texts), items.limit(0)).where("contaminated").count() == 0
+
+
+def test_rows_with_missing_and_repeated_ids_are_judged_by_their_own_text(spark):
+    table = docs(spark, ["short item", "clean text"]).selectExpr("if(doc_id < 9, 5L, 0L) as doc_id", "text")
+    table = table.union(docs(spark, ["a short item", "clean"]).selectExpr("null as doc_id", "text"))
+    items = spark.createDataFrame([("i", "short item")], "item_id string, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit, r.contaminated) for r in op.contamination(table, items).collect())
+    assert got == [(0, 1, 0, False), (0, 3, 2, True), (5, 2, 0, False), (5, 2, 2, True)]

@@ -66,3 +66,17 @@ def test_packing_is_gapless_tight_and_restores_every_document(spark):
 def test_the_fullest_open_sequence_closes_first():
     bins = packing.OpenSequences(10, 2)
     assert [bins.place(n) for n in (6, 7, 8, 4, 2)] == [(0, 0), (1, 0), (2, 0), (0, 6), (1, 7)]
+
+
+def test_counts_of_missing_and_repeated_ids(spark, scratch):
+    table = docs(spark, ["one", "one two three", "one two three", "a b"]).selectExpr("if(doc_id < 3, 7L, null) as doc_id", "text")
+    count = SentencePieceProcessor(model_file=PIECES).encode
+    want = sorted((i, len(count(t))) for i, t in ((7, "one"), (7, "one two three"), (7, "one two three"), (0, "a b")))
+    for _ in range(2):
+        assert sorted((r.doc_id or 0, r.n_tokens) for r in token_counts.count_tokens(table, PIECES, f"{scratch}/cache").collect()) == want
+
+
+def test_many_small_partitions_pack_as_tightly_as_few(spark):
+    table = docs(spark, [prose(i, 5 + 31 * i % 700) for i in range(1500)])
+    rows = packing.pack(table.repartition(128), BYTE_BPE).collect()
+    assert len({r.sequence_id for r in rows}) <= 1.015 * sum(r.length for r in rows) / 1024 + 1
