@@ -525,7 +525,8 @@ def _write_quarantine(spark: SparkSession, tagged: DataFrame, name: str) -> Data
 
 def booking_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible patient's learned chance of booking within 14 days of an SMS."""
-    return propensity.booking_propensity(clean_events(spark, data_dir), scored(spark, data_dir)).scores
+    feeds = _feeds(spark, data_dir)
+    return propensity.booking_propensity(clean_events(spark, data_dir), scored(spark, data_dir), feeds.intake, feeds.vip).scores
 
 
 def suppression_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from builders import event_row, intake_row, ledger_row, table
+from builders import event_row, intake_row, ledger_row, table, vip_row
 from reachplan import jobs
 from reachplan.plans import propensity, reports, silver
 
@@ -80,7 +80,7 @@ def test_booking_model_beats_base_rate_on_held_out_patients(spark):
     for i in range(1500):
         pid = f"P{i:05d}"
         no_shows = rnd.randint(0, 8)
-        intake_rows.append(intake_row(pid, no_shows=no_shows, risk=rnd.uniform(20, 90)))
+        intake_rows.append(intake_row(pid, no_shows=no_shows, risk=rnd.uniform(20, 90), at="2026-08-20 08:00"))
         for k in range(3):
             day = 1 + k * 9
             events.append(event_row(f"s{i}-{k}", pid, "SENT", at=f"2026-09-{day:02d} 10:00"))
@@ -91,12 +91,25 @@ def test_booking_model_beats_base_rate_on_held_out_patients(spark):
     u = silver.patient_universe(intake, table(spark, "vip_arrivals", []), clean,
                                 AS_OF)
     scored = silver.priority_scored(u, RUN)
-    result = propensity.booking_propensity(clean, scored)
+    result = propensity.booking_propensity(clean, scored, intake, table(spark, "vip_arrivals", []))
     assert result.holdout_rows > 0
     assert result.holdout_log_loss < 0.8 * result.baseline_log_loss
     assert result.scores.filter(~F.col("booking_propensity").between(0, 1)).count() == 0
 
 
+def test_booking_model_learns_from_what_was_known_at_the_send(spark):
+    intake = table(spark, "patient_intake", [
+        intake_row("A", tier="high", no_shows=1, visit="2026-08-22", at="2026-09-01 10:00"), intake_row("A", tier="LOW", no_shows=7, at="2026-09-05 10:00"),
+        intake_row("B", at="2026-09-02 10:00"),
+    ])
+    sends = [("s1", "A", "2026-09-01 10:00"), ("s2", "A", "2026-09-04 10:00"), ("s3", "A", "2026-09-06 10:00"), ("s4", "B", "2026-09-01 10:00")]
+    clean = silver.silver_outcomes(table(spark, "outreach_outcomes_raw", [event_row(e, p, "SENT", at=at) for e, p, at in sends]))
+    vip = table(spark, "vip_arrivals", [vip_row("A", at="2026-09-03 10:00")])
+    rows = propensity.send_features(propensity.label_sends(clean), intake, vip).collect()
+    assert {r.event_id: (r.no_shows, r.is_vip, r.is_high) for r in rows} == {"s1": (1, 0, 1), "s2": (1, 1, 0), "s3": (7, 0, 0)}
+    assert {r.event_id: r.recency_days for r in rows}["s2"] == 13
+
+
 def test_booking_labels_use_the_horizon_exactly(spark):
     events = [
         event_row("s1", "A", "SENT", at="2026-09-01 10:00"),
