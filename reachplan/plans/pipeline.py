@@ -324,12 +324,14 @@ def visible_at(df: DataFrame, event_ts: str, run_ts: dt.datetime) -> DataFrame:
 def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, ledger: DataFrame,
                        campaign_id: str, root: str, run_hour: int = 8,
                        rules: CampaignRules | None = None) -> DataFrame:
-    """Replay the weekly planning job over every calendar week of a campaign, in week order.
+    """Replay a campaign week by week: recheck, VIP displacement, and refilling up to the caps.
 
     Week w runs on its start date at ``run_hour`` and sees only feed rows that
-    had landed by then. Every existing ledger row is kept, so nobody who was
-    texted is planned again and weeks fill up to their caps only. Each week's
-    ledger is written before the next week reads it, which also cuts the lineage.
+    had landed by then. Messages still planned for patients who may no longer be
+    texted are suppressed; waiting VIPs take free places and then those of the
+    lowest planned patients; what stays free goes to the next in the queue. Sent
+    rows never change, and nobody who was texted is planned again. Each step's
+    ledger is written before the next reads it, which also cuts the lineage.
     """
     rules = rules or CampaignRules()
     own = calendar.filter(F.col("campaign_id") == campaign_id)
@@ -338,25 +340,24 @@ def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, l
         return ledger.select(*schemas.names(schemas.DISPATCH_LEDGER))
     state = ledger.select(*schemas.names(schemas.DISPATCH_LEDGER))
 
-    def scores_for(week_num: int, run_ts: dt.datetime) -> DataFrame:
+    def patients_at(week_num: int, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+        path = f"{root}/replay/{campaign_id}/week={week_num}"
         clean = silver.silver_outcomes(visible_at(feeds.outcomes, "event_ts", run_ts))
-        universe = silver.patient_universe(
-            visible_at(feeds.intake, "intake_ts", run_ts), visible_at(feeds.vip, "arrival_ts", run_ts),
-            clean, run_ts.date(), rules,
-        )
-        return write_once(
-            silver.priority_scored(universe, run_ts, rules),
-            f"{root}/replay/{campaign_id}/week={week_num}/scored", schemas.PATIENT_PRIORITY_SCORED,
-        )
+        intake, vip = visible_at(feeds.intake, "intake_ts", run_ts), visible_at(feeds.vip, "arrival_ts", run_ts)
+        universe = write_once(silver.patient_universe(intake, vip, clean, run_ts.date(), rules), f"{path}/universe", schemas.PATIENT_UNIVERSE)
+        return universe, write_once(silver.priority_scored(universe, run_ts, rules), f"{path}/scored", schemas.PATIENT_PRIORITY_SCORED)
 
     # Scores depend only on what had landed by each run, not on the ledger, so
     # all weeks are scored concurrently; selection then runs week by week.
     runs = {int(w["week_num"]): dt.datetime.combine(w["week_start_date"], dt.time(run_hour)) for w in weeks}
-    scored = _in_parallel({w: (lambda w=w, ts=ts: scores_for(w, ts)) for w, ts in runs.items()})
+    known = _in_parallel({w: (lambda w=w, ts=ts: patients_at(w, ts)) for w, ts in runs.items()})
     for w, run_ts in runs.items():
-        candidates = gold.dispatch_candidates(scored[w], calendar, state, campaign_id, w, run_ts)
-        state = write_table(
-            gold.append_new_dispatches(state, candidates),
-            f"{root}/replay/{campaign_id}/week={w}/ledger", "dispatch_ledger",
-        )
+        universe, scored = known[w]
+
+        def keep(step: str, new_ledger: DataFrame, w: int = w) -> DataFrame:
+            return write_table(new_ledger, f"{root}/replay/{campaign_id}/week={w}/{step}", "dispatch_ledger")
+
+        state = keep("rechecked", dispatch.recheck_at_send(state, universe, campaign_id, w, rules))
+        state = keep("displaced", dispatch.displace_for_vips(state, scored, calendar, campaign_id, w, run_ts))
+        state = keep("ledger", state.unionByName(dispatch.backfill_vacancies(state, scored, calendar, campaign_id, w, run_ts)))
     return state

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from builders import calendar_rows, event_row, intake_row, ledger_row, sample_feeds, table
+from builders import calendar_rows, event_row, intake_row, ledger_row, sample_feeds, table, vip_row
 from reachplan.config import RunParams
 from reachplan.plans import pipeline, quality
 
@@ -93,3 +93,15 @@ def test_nobody_is_texted_who_opted_out_since_the_plan(spark, scratch):
     held = {r.patient_id: r.hold_reasons for r in result.tables["held"].collect()}
     assert held == {"A": ["OPT_OUT"], "B": ["SUPPRESSION_LIST"], "gone": ["NOT_IN_UNIVERSE"]}
     assert _rows(result.tables["fact_campaign_dispatch"]) == _rows(state.ledger)
+
+
+def test_replay_suppresses_displaces_and_refills(spark, scratch):
+    """Two weeks of two places. A opts out before week 2, and VIP V arrives then."""
+    intake = table(spark, "patient_intake", [intake_row(p, risk=risk, at="2026-10-01 08:00") for p, risk in zip("ABCDEF", (90.0, 80.0, 70.0, 60.0, 50.0, 40.0))] + [intake_row("V", tier="LOW", at="2026-10-01 08:00")])
+    feeds = pipeline.Feeds(intake, table(spark, "vip_arrivals", [vip_row("V", at="2026-10-10 08:00")]), table(spark, "outreach_outcomes_raw", [event_row("o", "A", "OPT_OUT", at="2026-10-09 08:00")]))
+    old = [ledger_row("A", 2, "PLANNED", rank=1), ledger_row("B", 2, "PLANNED", rank=2), ledger_row("F", 1, "SENT", rank=1)]
+    calendar = table(spark, "campaign_weeks", [r | {"cumulative_target_count": 10} for r in calendar_rows(weekly=2, weeks=2)])
+    got = pipeline.five_week_campaign(spark, feeds, calendar, table(spark, "dispatch_ledger", old), "C1", scratch).collect()
+    assert {(r.week_num, r.patient_id, r.send_status) for r in got} == {
+        (1, "F", "SENT"), (1, "C", "PLANNED"), (2, "A", "SUPPRESSED"), (2, "B", "PLANNED"), (2, "V", "PLANNED"),
+    }
