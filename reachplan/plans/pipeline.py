@@ -355,7 +355,8 @@ def five_week_campaign(spark: SparkSession, feeds: Feeds, calendar: DataFrame, l
         universe, scored = known[w]
 
         def keep(step: str, new_ledger: DataFrame, w: int = w) -> DataFrame:
-            return write_table(new_ledger, f"{root}/replay/{campaign_id}/week={w}/{step}", "dispatch_ledger")
+            # Read once or twice and then done with, so not worth a folder for each day.
+            return write_once(new_ledger, f"{root}/replay/{campaign_id}/week={w}/{step}", schemas.DISPATCH_LEDGER)
 
         state = keep("rechecked", dispatch.recheck_at_send(state, universe, campaign_id, w, rules))
         state = keep("displaced", dispatch.displace_for_vips(state, scored, calendar, campaign_id, w, run_ts))
