@@ -9,7 +9,8 @@ everything below them is skipped.
 The first level is shared by all machines: centres from a bounded sample divide
 the vectors into cells, and a cell into blocks that fit a task. Only pairs of
 cells that survive the bound meet, block by block, and each meeting descends the
-two blocks' trees together. What a meeting returns is a count of links and one
+two blocks' trees together. Each block's tree is built once and stored with it.
+What a meeting returns is a count of links and one
 link to connect each vector to its group, never the pairs of a group.
 """
 
@@ -51,7 +52,11 @@ class Level:
 
 
 def cover_tree(x: np.ndarray, levels: int = 4) -> list[Level]:
-    """Levels of radius 1, 1/2, 1/4 and so on, and the vectors themselves as the last."""
+    """Levels of radius 1, 1/2, 1/4 and so on, and the vectors themselves as the last.
+
+    A level on which most vectors would be their own centres prunes next to
+    nothing, so the vectors follow at once.
+    """
     n = len(x)
     home = np.zeros(n, np.int64)  # each vector's node on the level above
     out = [Level(np.zeros(1, np.int64), distances(x[:1], x).max(1), np.zeros(1, np.int64))]
@@ -61,6 +66,8 @@ def cover_tree(x: np.ndarray, levels: int = 4) -> list[Level]:
             left = np.flatnonzero(home == node)
             first = left[left == out[-1].centre[node]]  # nested: a centre stays one
             while len(left):
+                if len(centre) > n / 2:
+                    return [*out, Level(np.arange(n), np.zeros(n), home)]
                 c = int(first[0]) if len(first) else int(left[0])
                 first = first[:0]
                 far = distances(x[c:c + 1], x[left])[0]
@@ -73,11 +80,17 @@ def cover_tree(x: np.ndarray, levels: int = 4) -> list[Level]:
                 left = left[~near]
         out.append(Level(np.array(centre), np.array(reach), np.array(parent)))
         home = new
-        if len(centre) > n / 2:
-            break
     return [*out, Level(np.arange(n), np.zeros(n), home)]
 
 
+def stored(tree: list[Level]) -> list[bytes]:
+    return [part.tobytes() for level in tree for part in (level.centre, level.reach, level.parent)]
+
+
+def restored(parts: list[bytes]) -> list[Level]:
+    return [Level(np.frombuffer(c, np.int64), np.frombuffer(r, np.float64), np.frombuffer(p, np.int64)) for c, r, p in zip(*[iter(parts)] * 3)]
+
+
 def close_pairs(x: np.ndarray, a: list[Level], y: np.ndarray, b: list[Level], least: float) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs with a cosine of at least ``least``, by descending both trees together."""
     most = np.sqrt(2 - 2 * least) + SLACK
@@ -94,10 +107,13 @@ def close_pairs(x: np.ndarray, a: list[Level], y: np.ndarray, b: list[Level], le
             near = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * near)) <= most + p.reach[rows][:, None] + q.reach[columns]
         else:
             near = near >= least
-        near &= alive[np.ix_(rows, columns)]
-        alive = np.zeros_like(alive)
-        alive[np.ix_(rows, columns)] = near
-    return np.nonzero(alive)
+        if alive.all():
+            alive = near
+        else:
+            near &= alive[np.ix_(rows, columns)]
+            alive = np.zeros_like(alive)
+            alive[np.ix_(rows, columns)] = near
+    return np.divmod(np.flatnonzero(alive), alive.shape[1])
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int = 2048, centres: int = 256) -> DataFrame:
@@ -158,21 +174,25 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
                 if a == b or centre is None or any(
                     distances(centre[p.cell][None], centre[q.cell][None])[0, 0] <= p.reach + q.reach + most for p in in_a for q in in_b
                 ):
-                    meets += [(f"{a}/{k}", f"{b}/{m}") for k in range(group[size, in_a[0].cell][1]) for m in range(group[size, in_b[0].cell][1]) if a != b or k <= m]
+                    meets.append((a, group[size, in_a[0].cell][1], b, group[size, in_b[0].cell][1]))
     if not cells:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     spark = vectors.sparkSession
     names = spark.createDataFrame([(s, c, *v) for (s, c), v in group.items()], "size int, cell int, name string, parts int")
 
+    held = ["nodes", "copies", "vectors", "tree"]
+
     def pack(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("node")
-        columns = part["node"].to_numpy("<i8").tobytes(), part["copies"].to_numpy("<i8").tobytes(), b"".join(part["vector"])
-        return pd.DataFrame([(key[0], *columns)], columns=["block", "nodes", "copies", "vectors"])
+        vectors = b"".join(part["vector"])
+        tree = stored(cover_tree(np.frombuffer(vectors, "<f8").reshape(len(part), -1)))
+        columns = part["node"].to_numpy("<i8").tobytes(), part["copies"].to_numpy("<i8").tobytes(), vectors, tree
+        return pd.DataFrame([(key[0], *columns)], columns=["block", *held])
 
     named = placed.join(F.broadcast(names), ["size", "cell"]).withColumn("block", F.concat("name", F.lit("/"), F.pmod(F.xxhash64("node"), F.col("parts"))))
     blocks = write_once(named.select("block", "node", "copies", "vector").groupBy("block").applyInPandas(
-        pack, "block string, nodes binary, copies binary, vectors binary"), "vector-blocks")
+        pack, "block string, nodes binary, copies binary, vectors binary, tree array<binary>"), "vector-blocks")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,8 +200,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
                 same = r["a"] == r["b"]
                 nodes, copies = ([np.frombuffer(r[f"{c}_{s}"], "<i8") for s in "ab"] for c in ("nodes", "copies"))
                 x, y = (np.frombuffer(r[f"vectors_{s}"], "<f8").reshape(len(m), -1) for s, m in zip("ab", nodes))
-                tree = cover_tree(x)
-                i, j = close_pairs(x, tree, y, tree if same else cover_tree(y), least)
+                i, j = close_pairs(x, restored(r["tree_a"]), y, restored(r["tree_b"]), least)
                 if same:
                     i, j = i[i < j], j[i < j]
                 node, count = np.concatenate(nodes), np.concatenate(copies)
@@ -191,8 +210,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
                 at = np.flatnonzero(links)
                 yield pa.record_batch([pa.array(node[at]), pa.array(node[root[at]]), pa.array(links[at].astype(np.int64))], ["node", "to", "links"])
 
-    pairs = spark.createDataFrame(meets, "a string, b string").repartition(len(meets) if len(meets) < 1000 else 1000)
-    side = lambda s: blocks.select(F.col("block").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("nodes", "copies", "vectors")])
+    # Only pairs of cells, whose number is bounded, come from here; Spark forms the pairs of their blocks.
+    parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    pairs = spark.createDataFrame(meets, "a string, parts_a int, b string, parts_b int").repartition(len(meets) if len(meets) < 1000 else 1000)
+    pairs = pairs.select("a", "b", "parts_b", parts("parts_a").alias("k")).select("a", "b", "k", parts("parts_b").alias("m")).where("a != b or k <= m")
+    pairs = pairs.select(F.concat("a", F.lit("/"), "k").alias("a"), F.concat("b", F.lit("/"), "m").alias("b"))
+    side = lambda s: blocks.select(F.col("block").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in held])
     found = write_once(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(meet, "node long, to long, links long"), "vector-links")
     roots = connected_components(found.select("node", "to"), "node", "to")
     summed = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(roots, "node", "left").select(
