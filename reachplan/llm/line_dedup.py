@@ -5,10 +5,10 @@ a form are put in one order that holds for all lines, long words first and else
 hash, and forms that share two of their first five words meet. Up to three changed
 words can't prevent that; of more, all but one must stand among the five. Lines of
 few or very long words are put in order by their runs of three characters instead.
-Forms that meet are compared by length, by a 64-bit SimHash of their words and by the
-words they share, and are linked if their edit similarity is high enough. Lines whose
-edits are spread over more than two fifths of the words are not found. One occurrence of each connected
-group stays. All work is done by built-in functions.
+Forms that meet are compared by length and by a 64-bit SimHash of their words, and are
+linked if their edit similarity is high enough. Edits are counted in words, in lines of
+few or very long words in characters. One occurrence of each connected group stays. All
+work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ SHORT_WORD = 4
 FEW_WORDS, LONG_WORDS = 6, 15
 #: Most bits in which candidates may differ; 13 do on average when a fifth of the words changed, 32 in unrelated lines.
 MAX_BITS = 20
-#: Least share of the longer line's distinct words that candidates have in common.
-SHARED_WORDS = 0.6
+#: Words are written as single characters for the edit distance: so many, from this one on.
+CODES, FIRST_CODE = 20_000, 0x4E00
 
 
 def normal_form(line: Column) -> Column:
@@ -74,6 +74,12 @@ def _by_characters(n_words: Column, length: Column) -> Column:
     return (n_words < FEW_WORDS) | (length > LONG_WORDS * n_words)
 
 
+def _coded(words: Column) -> Column:
+    """A string with one character for each word, equal for equal words."""
+    code = lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(CODES)) + FIRST_CODE), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+
+
 def _leading(form: Column, words: Column) -> Column:
     """Hashes of the form's first words (or runs of three characters) in the order common to all lines."""
 
@@ -119,7 +125,8 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Returns ``doc_id``, ``line_no``, ``first_doc_id`` and ``first_line_no`` (the
     group's first occurrence) and ``kept`` (whether this line is it). Lines link
     when they share a normal form, or when their normal forms are candidates
-    with edit similarity of at least ``similarity`` (1 - edits / longer length).
+    with edit similarity of at least ``similarity``: 1 - edits / longer length, both
+    in words, or in characters where a line has under six words or very long ones.
     Null texts and lines without letters or digits have no rows. A line's
     identity is a 64-bit hash of its form. Other columns are ignored; an empty
     table gives an empty result.
@@ -148,14 +155,15 @@ def line_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         places = write_once(forms.join(ends, "line").select(F.col("line").alias("id"), "first.*"), "line-places")
         wanted = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
         texts = write_once(_raw_lines(wanted).join(places, ["doc_id", "line_no"]).select("id", normal_form(F.col("line")).alias("form")), "line-texts")
-        words = F.array_distinct(F.transform(F.split("form", " "), lambda w: F.xxhash64(w)))
-        texts = texts.select("id", "form", words.alias("words"))
-        both = pairs.join(texts.select(F.col("id").alias("a"), F.col("form").alias("x"), F.col("words").alias("v")), "a").join(
-            texts.select(F.col("id").alias("b"), F.col("form").alias("y"), F.col("words").alias("w")), "b"
-        )
-        # Edit distances of long lines are dear; frequent words alone can bring SimHashes near, but don't make most words equal.
-        few = _by_characters(F.size("v"), F.length("x")) | _by_characters(F.size("w"), F.length("y"))
-        both = both.where(few | (F.size(F.array_intersect("v", "w")) >= SHARED_WORDS * F.greatest(F.size("v"), F.size("w"))))
+        words, length = F.split("form", " "), F.length("form")
+        # Characters can only count where one of two lines has few or long words; the other one is then not far from that.
+        by_characters = _by_characters(F.size(words) / 2, length)
+        texts = write_once(texts.select("id", _by_characters(F.size(words), length).alias("few"), F.when(by_characters, F.col("form")).alias("form"), _coded(words).alias("coded")), "line-codes")
+        ends = [texts.select(F.col("id").alias(x), F.struct("few", "form", "coded").alias(f"of_{x}")) for x in "ab"]
+        both = pairs.join(ends[0], "a").join(ends[1], "b")
+        characters = F.expr("(of_a.few or of_b.few) and of_a.form is not null and of_b.form is not null")
+        x, y = (F.when(characters, F.col(f"of_{e}.form")).otherwise(F.col(f"of_{e}.coded")) for e in "ab")
+        both = both.select("a", "b", x.alias("x"), y.alias("y"))
         most = F.floor(F.greatest(F.length("x"), F.length("y")) * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
         return both.withColumn("most", most).where(F.expr("levenshtein(x, y, most) >= 0")).select("a", "b")
 
