@@ -78,3 +78,15 @@ def test_lines_with_changed_words_are_found_at_every_length(spark):
             found.setdefault(n_words, []).append(got[k, 0] == got[k, 1])
     shares = {n_words: sum(x) / len(x) for n_words, x in found.items()}
     assert min(map(len, found.values())) > 30 and min(shares.values()) >= 0.95, shares
+
+
+def test_only_keys_and_lines_are_shuffled_to_find_candidates(spark):
+    leads = [(1, 10, 20, 30, 40, 50), (2, 10, 20, 31, 41, 51), (3, 20, 31, None, None, None), (4, 60, None, None, None, None), (5, 20, 31, 90, 91, 92)]
+    forms = spark.createDataFrame([(*r, 7) for r in leads], f"line long, {', '.join(f'{c} long' for c in op.LEADS)}, bits long")
+    met = op.shared_keys(forms)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(key") == plan.count("Exchange ") == 1 and "Join" not in plan
+    by_key = {}
+    for key, line, hub in met.collect():
+        by_key.setdefault((key, hub), set()).add(line)
+    assert sorted((hub, sorted(lines)) for (_, hub), lines in by_key.items()) == [(1, [1, 2]), (2, [2, 3, 5])]
