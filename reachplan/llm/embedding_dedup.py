@@ -30,6 +30,8 @@ from reachplan.llm.components import connected_components
 
 #: Allows for rounding in a distance bound; the cosine decides.
 SLACK = 1e-6
+#: So many blocks are dealt to a part; a task holds the meetings of two parts.
+TOGETHER = 5
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -128,10 +130,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
     """
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
     usable = F.coalesce(F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0), F.lit(False))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    keyed = rows.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
-    good = keyed.where("embedding is not null")
-    classes = write_once(good.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-classes")
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind = "<f4" if single else "<f8"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding") if single else F.col("embedding").cast("array<double>"))
+    # Equal vectors are found by 128 bits of hashes, so that a vector itself is shuffled only once here.
+    same = ["hash0", "hash1"]
+    hashes = [F.when(usable, F.xxhash64(F.lit(k), "embedding")).alias(c) for k, c in enumerate(same)]
+    good = rows.where(usable).select("vec_id", "embedding", *hashes)
+    classes = write_once(good.groupBy(*same).agg(F.first("embedding").alias("embedding"), F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-classes")
 
     sample = classes.orderBy(F.xxhash64("node")).limit(centres).select("embedding").collect()
     by_length: dict[int, list] = {}
@@ -144,12 +150,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
             size = np.asarray(batch.column(0).value_lengths())
             for n in np.unique(size):
                 part = batch.filter(pa.array(size == n))
-                x = unit(part.column(0).flatten().to_numpy().reshape(-1, n))
+                given = part.column(0).flatten().to_numpy().reshape(-1, n)
+                x = unit(given)
                 far = distances(x, first[n]) if n in first else np.zeros((len(x), 1))
                 cell = far.argmin(1)
                 yield pa.record_batch(
                     [part.column(1), part.column(2), pa.array(np.full(len(x), n, np.int32)), pa.array(cell.astype(np.int32)),
-                     pa.array(far[np.arange(len(x)), cell] if n in first else np.full(len(x), 2.0)), pa.array([r.tobytes() for r in x], pa.binary())],
+                     pa.array(far[np.arange(len(x)), cell] if n in first else np.full(len(x), 2.0)), pa.array([r.tobytes() for r in given], pa.binary())],
                     ["node", "copies", "size", "cell", "far", "vector"])
 
     placed = write_once(classes.select("embedding", "node", "copies").mapInArrow(
@@ -174,11 +181,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
                 if a == b or centre is None or any(
                     distances(centre[p.cell][None], centre[q.cell][None])[0, 0] <= p.reach + q.reach + most for p in in_a for q in in_b
                 ):
-                    meets.append((a, group[size, in_a[0].cell][1], b, group[size, in_b[0].cell][1]))
+                    meets.append((a, b))
     if not cells:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     spark = vectors.sparkSession
+    unpacked = lambda held, n: unit(np.frombuffer(held, kind).reshape(n, -1))
     names = spark.createDataFrame([(s, c, *v) for (s, c), v in group.items()], "size int, cell int, name string, parts int")
 
     held = ["nodes", "copies", "vectors", "tree"]
@@ -186,7 +194,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
     def pack(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("node")
         vectors = b"".join(part["vector"])
-        tree = stored(cover_tree(np.frombuffer(vectors, "<f8").reshape(len(part), -1)))
+        tree = stored(cover_tree(unpacked(vectors, len(part))))
         columns = part["node"].to_numpy("<i8").tobytes(), part["copies"].to_numpy("<i8").tobytes(), vectors, tree
         return pd.DataFrame([(key[0], *columns)], columns=["block", *held])
 
@@ -199,7 +207,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
             for r in batch.to_pylist():
                 same = r["a"] == r["b"]
                 nodes, copies = ([np.frombuffer(r[f"{c}_{s}"], "<i8") for s in "ab"] for c in ("nodes", "copies"))
-                x, y = (np.frombuffer(r[f"vectors_{s}"], "<f8").reshape(len(m), -1) for s, m in zip("ab", nodes))
+                x, y = (unpacked(r[f"vectors_{s}"], len(m)) for s, m in zip("ab", nodes))
                 i, j = close_pairs(x, restored(r["tree_a"]), y, restored(r["tree_b"]), least)
                 if same:
                     i, j = i[i < j], j[i < j]
@@ -210,16 +218,21 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, block: int =
                 at = np.flatnonzero(links)
                 yield pa.record_batch([pa.array(node[at]), pa.array(node[root[at]]), pa.array(links[at].astype(np.int64))], ["node", "to", "links"])
 
-    # Only pairs of cells, whose number is bounded, come from here; Spark forms the pairs of their blocks.
-    parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    pairs = spark.createDataFrame(meets, "a string, parts_a int, b string, parts_b int").repartition(len(meets) if len(meets) < 1000 else 1000)
-    pairs = pairs.select("a", "b", "parts_b", parts("parts_a").alias("k")).select("a", "b", "k", parts("parts_b").alias("m")).where("a != b or k <= m")
-    pairs = pairs.select(F.concat("a", F.lit("/"), "k").alias("a"), F.concat("b", F.lit("/"), "m").alias("b"))
-    side = lambda s: blocks.select(F.col("block").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in held])
-    found = write_once(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(meet, "node long, to long, links long"), "vector-links")
+    # Only pairs of cells, whose number is bounded, come from here. Blocks are dealt out once, and
+    # each task reads two of the parts, so disk holds every block once and not once for each meeting.
+    mates: dict[str, list[str]] = {}
+    for a, b in meets:
+        mates.setdefault(a, []).append(b)
+    mates_of = spark.createDataFrame(list(mates.items()), "name string, mates array<string>")
+    dealt = blocks.withColumn("name", F.substring_index("block", "/", 1)).join(F.broadcast(mates_of), "name")
+    dealt = dealt.repartition(-(-sum({name: parts for name, parts in group.values()}.values()) // TOGETHER))
+    side = lambda s: dealt.select(*[F.col(c).alias(f"{c}_{s}") for c in ("name", "mates", *held)], F.col("block").alias(s))
+    meeting = F.array_contains("mates_a", F.col("name_b")) & ((F.col("name_a") != F.col("name_b")) | (F.col("a") <= F.col("b")))
+    pairs = side("a").hint("shuffle_replicate_nl").join(side("b"), meeting).select("a", "b", *[f"{c}_{s}" for c in held for s in "ab"])
+    found = write_once(pairs.mapInArrow(meet, "node long, to long, links long"), "vector-links")
     roots = connected_components(found.select("node", "to"), "node", "to")
     summed = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(roots, "node", "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
-    return keyed.join(write_once(summed, "vector-groups"), "embedding", "left").select(
+        *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
+    return rows.select("vec_id", *hashes).join(write_once(summed, "vector-groups"), same, "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), (c := F.coalesce("component_id", "vec_id")).alias("component_id"),
         (c == F.col("vec_id")).alias("kept"))

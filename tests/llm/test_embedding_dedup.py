@@ -27,6 +27,21 @@ def test_links_equal_brute_force(spark, block):
     assert 60 < len(links) and max(degree) > 2
 
 
+def test_blocks_are_not_written_again_for_every_meeting(spark, monkeypatch):
+    written = {}
+
+    def write_once(df, name):
+        written[name] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(df, name)
+
+    keep = op.write_once
+    monkeypatch.setattr(op, "write_once", write_once)
+    rng = np.random.default_rng(1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(120, 4)))], "vec_id long, embedding array<float>")
+    assert op.near_duplicate_vectors(table, block=10, centres=4).count() == 120
+    assert "CartesianProduct" in written["vector-links"] and "hashpartitioning" not in written["vector-links"]
+
+
 def test_no_vectors(spark):
     assert op.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     assert op.near_duplicate_vectors(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).first()[1:] == (0, 1, True)
