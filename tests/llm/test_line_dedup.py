@@ -90,3 +90,22 @@ def test_only_keys_and_lines_are_shuffled_to_find_candidates(spark):
     for key, line, hub in met.collect():
         by_key.setdefault((key, hub), set()).add(line)
     assert sorted((hub, sorted(lines)) for (_, hub), lines in by_key.items()) == [(1, [1, 2]), (2, [2, 3, 5])]
+
+
+def test_lines_seldom_meet_by_chance(spark):
+    # Made-up lines of frequent words, most of them short, as in real text; no two lines are alike.
+    rng = random.Random(8)
+    common = ["".join(rng.choice("abcdefghij") for _ in range(rng.choice((5, 5, 6)))) for _ in range(40)]
+    rare = ["".join(rng.choice("klmnopqrst") for _ in range(rng.choice((9, 10, 11)))) for _ in range(4000)]
+    lines = [" ".join(rng.sample(common, 20) + rng.sample(rare, 6)) for _ in range(1500)]
+    met = op.shared_keys(op.led_lines(docs(spark, ["\n".join(lines)])))
+    assert met.count() < 150
+
+
+def test_unlike_lines_with_a_common_passage_leave_no_pairs(spark):
+    # Made-up lines that share half their words: they meet, but none is similar to another.
+    passage = " ".join(f"commonpassageword{k}" for k in range(12))
+    lines = [f"{passage} {prose(100 + k, 14)}" for k in range(60)]
+    near = [f"{lines[7]} more", f"{lines[31]} more"]
+    got = {r.line_no: r.first_line_no for r in op.line_groups(docs(spark, ["\n".join(lines + near)])).collect()}
+    assert got == {k: k for k in range(60)} | {60: 7, 61: 31}
