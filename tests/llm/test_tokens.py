@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -80,3 +81,10 @@ def test_many_small_partitions_pack_as_tightly_as_few(spark):
     table = docs(spark, [prose(i, 5 + 31 * i % 700) for i in range(1500)])
     rows = packing.pack(table.repartition(128), BYTE_BPE).collect()
     assert len({r.sequence_id for r in rows}) <= 1.015 * sum(r.length for r in rows) / 1024 + 1
+
+
+def test_ids_of_few_documents_are_held_at_a_time():
+    batches = [pa.record_batch([pa.array(range(n))], ["doc_id"]) for n in (0, 3, 1201)]
+    parts = list(packing.in_parts(iter(batches)))
+    assert max(p.num_rows for p in parts) <= 500
+    assert [x for p in parts for x in p.column(0).to_pylist()] == [*range(3), *range(1201)]
