@@ -38,6 +38,8 @@ RADIUS = 8
 SKETCH = 32
 #: Of the sketch's parts, so many may differ in candidates; six do on average at similarity 0.8.
 MOST_DIFFERENT = 10
+#: Bits by which rows are picked before they are shuffled, 64 to a row of the table that holds them.
+PICKING_BITS = 1 << 26
 
 
 def _mixed(x: np.ndarray, seed: int) -> np.ndarray:
@@ -121,25 +123,36 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
+def picked(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, and a few others: what a join with it needs to shuffle.
+
+    Every wanted key sets one of ``PICKING_BITS`` bits. Their table has a bounded
+    size, so each task can have it whole and the other rows never move.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(PICKING_BITS))
+    bit = F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    bits = wanted.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_row")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.withColumn("_place", place).join(F.broadcast(bits), (F.expr("_place div 64") == F.col("_row")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi").drop("_place")
+
+
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Shingle hashes of the ``wanted`` paragraphs, each computed in one document that has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, sets = [], []
-            for asked, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for batch in chain.from_iterable((b.slice(k, 500) for k in range(0, b.num_rows, 500)) for b in batches):
+            found = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shingles, ranges, _, names = paragraphs(text.as_py())
                 place = dict(zip(names.astype(np.int64).tolist(), ranges.tolist()))
-                for name in asked:
-                    a, b = place[name]
-                    found.append(name)
-                    sets.append(np.unique(shingles[a:b]).astype(np.int64))
-            yield pa.record_batch([pa.array(found, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["paragraph", "shingles"])
+                found += [(doc_id, name, shingles[a:b].astype(np.int64)) for name, (a, b) in place.items()]
+            columns = zip(*found) if found else ([], [], [])
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["doc_id", "paragraph", "shingles"])
 
-    # Written first, so that Spark knows its size and needn't shuffle the texts to meet a small table.
-    by_doc = write_once(wanted.groupBy("doc_id").agg(F.collect_list("paragraph").alias("asked")), "paragraph-places")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id").select("asked", "text")
-    return texts.mapInArrow(run, "paragraph long, shingles array<long>")
+    # Texts stay where they are read; only the paragraphs asked for leave.
+    wanted = write_once(wanted.select("doc_id", "paragraph"), "paragraph-places")
+    texts = picked(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")), wanted, "doc_id")
+    sets = picked(texts.mapInArrow(run, "doc_id long, paragraph long, shingles array<long>"), wanted, "paragraph")
+    return sets.join(wanted, ["doc_id", "paragraph"]).select("paragraph", F.array_distinct("shingles").alias("shingles"))
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
@@ -187,7 +200,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, least_words: int
     form = F.struct("paragraph", "doc_id", "size", "sketch0", "sketch1", "band0").alias("form")
     routed = forms.select(form, F.explode(F.array("band0", "band1")).alias("band"))
     hubs = routed.groupBy("band").agg(F.min("form.paragraph").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = write_once(routed.join(hubs, "band"), "paragraph-bands")
+    hubs = write_once(hubs, "paragraph-hubs")  # most bands are one paragraph's alone
+    met = write_once(picked(routed, hubs, "band").join(hubs, "band"), "paragraph-bands")
     hub = met.where("form.paragraph = first").select("band", F.col("form").alias("hub"))
     ends = lambda a, b: [F.col(f"{a}.paragraph").alias("a"), F.col(f"{b}.paragraph").alias("b"), F.col(f"{a}.doc_id").alias("doc_a"), F.col(f"{b}.doc_id").alias("doc_b")]
     to_hub = met.where("form.paragraph != first").join(hub, "band").where(_alike("hub", "form", similarity))

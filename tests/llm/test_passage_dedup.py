@@ -40,3 +40,23 @@ def test_cuts_depend_on_near_words_only():
     inside = lambda x, n: {int(c) - n for c in op.cuts(x) if c - n > op.RADIUS}
     assert inside(a, 37) == inside(b, 90) and len(inside(a, 37)) > 5
     assert min(np.diff(op.cuts(a))) > op.RADIUS
+
+
+def test_rows_are_picked_before_they_are_shuffled(spark):
+    rows = spark.range(-5000, 5000).withColumnRenamed("id", "key")
+    wanted = rows.where("key % 50 = 0")
+    found = op.picked(rows, wanted, "key")
+    kept = {r.key for r in found.collect()}
+    assert kept >= {r.key for r in wanted.collect()} and len(kept) < 220
+    assert found.columns == ["key"] and op.picked(rows, wanted.limit(0), "key").count() == 0
+
+
+def test_only_paragraphs_asked_for_leave_their_texts(spark, monkeypatch):
+    table = docs(spark, [prose(k, 60) for k in range(300)])
+    left, pick = [], op.picked
+    monkeypatch.setattr(op, "picked", lambda *a: left.append(pick(*a)) or left[-1])
+    name = int(op.paragraphs(prose(7, 60).encode())[3].astype(np.int64)[0])
+    wanted = spark.createDataFrame([(7, name)], "doc_id long, paragraph long")
+    assert [r.paragraph for r in op._shingle_sets(table, wanted).collect()] == [name]
+    assert [r.doc_id for r in left[0].collect()] == [7]
+    assert [(r.doc_id, r.paragraph) for r in left[1].collect()] == [(7, name)]
