@@ -88,3 +88,10 @@ def test_ids_of_few_documents_are_held_at_a_time():
     parts = list(packing.in_parts(iter(batches)))
     assert max(p.num_rows for p in parts) <= 500
     assert [x for p in parts for x in p.column(0).to_pylist()] == [*range(3), *range(1201)]
+
+
+def test_a_worker_remembers_few_words(monkeypatch):
+    made, memo = [], tokens.Memo
+    monkeypatch.setattr(tokens, "Memo", lambda *a: made.append(memo(*a)) or made[-1])
+    tokens.id_bytes.__wrapped__(BYTE_BPE)("some words")
+    assert len(made[0]) == 2 and made[0].limit <= 200_000
