@@ -10,15 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 from reachplan.llm.common import Memo
 
-#: Words whose ids a worker remembers. More save little time and take 17 MB for each 100,000.
-REMEMBERED = 150_000
+#: Words whose ids a worker remembers. Each 100,000 take 17 MB and spare encoding the rarer words again and again.
+REMEMBERED = 200_000
 GAP_AND_WORD = re.compile(r"\s*\S+|\s+")
 LONG_GAP = re.compile(r"\s\s")
 
@@ -38,7 +37,8 @@ def id_bytes(path: str) -> Callable[[str], bytes]:
     def encode(word: str) -> bytes:
         if len(word) > 2 and word[-1] in ".," and word[-2].isalpha():
             return memo[word[:-1]] + memo[word[-1]]  # a mark after a letter is always a token of its own
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        own = tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(own)}I", *own)
 
     memo = Memo(encode, REMEMBERED)
 

@@ -95,3 +95,10 @@ def test_a_worker_remembers_few_words(monkeypatch):
     monkeypatch.setattr(tokens, "Memo", lambda *a: made.append(memo(*a)) or made[-1])
     tokens.id_bytes.__wrapped__(BYTE_BPE)("some words")
     assert len(made[0]) == 2 and made[0].limit <= 200_000
+
+
+def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
+    memos, memo = [], tokens.Memo
+    monkeypatch.setattr(tokens, "Memo", lambda *given: memos.append(memo(*given)) or memos[0])
+    tokens.id_bytes.__wrapped__(BYTE_BPE)(" ".join(f"w{k}" for k in range(200_000)))
+    assert len(memos[0]) >= 200_000
