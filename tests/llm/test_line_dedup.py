@@ -109,3 +109,17 @@ def test_unlike_lines_with_a_common_passage_leave_no_pairs(spark):
     near = [f"{lines[7]} more", f"{lines[31]} more"]
     got = {r.line_no: r.first_line_no for r in op.line_groups(docs(spark, ["\n".join(lines + near)])).collect()}
     assert got == {k: k for k in range(60)} | {60: 7, 61: 31}
+
+
+def test_copies_that_first_meet_an_unlike_line_make_few_links(spark, monkeypatch):
+    # Made-up lines: eighty near copies share their longest words with a line that is compared with them first and is unlike them.
+    shared = " ".join(f"verylongsharedword{k}" for k in range(5))
+    copies = [f"{shared} {prose(1, 30)} x{k}" for k in range(80)]
+    unlike = [f"{shared} {prose(200 + k, 31)}" for k in range(2000)]
+    first = docs(spark, copies + unlike).orderBy(F.xxhash64(op.normal_form(F.col("text")))).first().text
+    assert first in unlike
+    links, components = [], op.connected_components
+    monkeypatch.setattr(op, "connected_components", lambda pairs, *ends: links.append(pairs.count()) or components(pairs, *ends))
+    got = {r.line_no: r.first_line_no for r in op.line_groups(docs(spark, ["\n".join([first, *copies])])).collect()}
+    assert got == {0: 0} | {k: 1 for k in range(1, 81)}
+    assert sum(links) < 1000
